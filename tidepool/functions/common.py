@@ -13,13 +13,18 @@ EXACT_DECIMAL = "decimal(30,6)"
 
 
 def once_per(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per value of ``keys``.
+    """Keep one row per value of ``keys``, where rows equal in ``keys`` are
+    exact redelivered copies of one record (a broker offset, a sequence number).
 
-    Used where rows equal in ``keys`` are redelivered copies of one record
-    (a broker offset, a sequence number).  It hashes only the key columns;
-    when the copies are identical any survivor is the record.
+    Because copies are identical, this is ``distinct()`` over the columns
+    (which include ``keys``): a hash aggregate with map-side combine, cheaper
+    than ``dropDuplicates``' sort-based ``first()`` per column, and satisfied
+    by any partitioning on a subset of the columns.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"dedupe keys {missing} are not among the columns")
+    return df.distinct()
 
 
 def exact_sum(value: Column | str) -> Column:

@@ -14,7 +14,7 @@ from tidepool.operators.ordered import Ordered, ordered_slices
 
 
 def jump_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, threshold: float,
-                initial: float | None = None, ttl: int | None = None) -> DataFrame:
+                initial: float | None = None, ttl: int | None = None, dedupe: bool = False) -> DataFrame:
     """Rows whose value differs from the key's previous value by more than ``threshold``.
 
     * ``initial=None``: a key's first row never alerts.
@@ -24,9 +24,9 @@ def jump_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, threshol
       before this one (a gap equal to ``ttl`` keeps it); forgotten state reads
       as ``initial``.
 
-    Adds ``diff``; input rows must be deduplicated or ``seq`` unique per copy.
+    Adds ``diff``.  ``dedupe`` drops exact copies sharing ``seq`` on the way.
     """
-    o = ordered_slices(df, [key], [ts, seq], ts).with_neighbour([ts, value], "_prev")
+    o = ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_neighbour([ts, value], "_prev")
     prev_ts, prev_v = F.col("_prev")[ts], F.col("_prev")[value]
     live = prev_v.isNotNull()
     if ttl is not None:
@@ -38,29 +38,35 @@ def jump_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, threshol
     return out.where(F.col("diff") > F.lit(threshold)).drop("_prev")
 
 
+def _dd(dedupe: bool, seq: str):
+    return [seq] if dedupe else None
+
+
 def running_count_above(df: DataFrame, key: str, ts: str, seq: str, value: str, threshold: float,
-                        out: str = "high_count") -> DataFrame:
+                        out: str = "high_count", dedupe: bool = False) -> DataFrame:
     """For each row above ``threshold``, how many such rows its key has had so far."""
     high = df.where(F.col(value) > F.lit(threshold))
-    o = ordered_slices(high, [key], [ts, seq], ts).with_running(out, F.lit(1), "count")
+    o = ordered_slices(high, [key], [ts, seq], ts, _dd(dedupe, seq)).with_running(out, F.lit(1), "count")
     return o.result()
 
 
-def running_total(df: DataFrame, key: str, ts: str, seq: str, value: Column, out: str) -> DataFrame:
+def running_total(df: DataFrame, key: str, ts: str, seq: str, value: Column, out: str,
+                  dedupe: bool = False) -> DataFrame:
     """Running sum of ``value`` per key in (ts, seq) order, including the current row."""
-    return ordered_slices(df, [key], [ts, seq], ts).with_running(out, value, "sum").result()
+    return ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_running(out, value, "sum").result()
 
 
-def sessions(df: DataFrame, key: str, ts: str, seq: str, gap: int) -> DataFrame:
+def sessions(df: DataFrame, key: str, ts: str, seq: str, gap: int, dedupe: bool = False) -> DataFrame:
     """Tag rows with ``session_start``: a session starts at a key's first row and
     wherever the gap to the previous row exceeds ``gap``."""
-    o = ordered_slices(df, [key], [ts, seq], ts).with_neighbour([ts], "_prev")
+    o = ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_neighbour([ts], "_prev")
     starts = F.col("_prev").isNull() | (F.col(ts) - F.col("_prev")[ts] > F.lit(gap))
     o = Ordered(o.df.withColumn("_start", F.when(starts, F.col(ts))), o.keys, o.order)
     return o.with_running("session_start", F.col("_start"), "max").result().drop("_prev", "_start")
 
 
-def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay: int) -> DataFrame:
+def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay: int,
+                  dedupe: bool = False) -> DataFrame:
     """Timers fired by sustained rises: ``(key, armed_ms, fired_ms)``.
 
     A rise (value above the previous) arms a timer at ``ts + delay`` unless
@@ -75,7 +81,7 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay:
     (key, run), so a hot key is spread over many groups; one group holds the
     rise times of one run.
     """
-    o = (ordered_slices(df, [key], [ts, seq], ts)
+    o = (ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq))
          .with_neighbour([value], "_prev")
          .with_neighbour([ts, value], "_next", following=True))
     d = o.df
@@ -110,7 +116,7 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay:
 
 
 def gate_open(readings: DataFrame, switches: DataFrame, key: str, ts: str, seq: str,
-              duration: str) -> DataFrame:
+              duration: str, dedupe: bool = False) -> DataFrame:
     """Tag each reading with ``is_open``: some switch at ``s`` with duration ``d``
     of its key covers it, ``s <= ts <= s + d``.
 
@@ -127,7 +133,7 @@ def gate_open(readings: DataFrame, switches: DataFrame, key: str, ts: str, seq:
                         F.col(key).alias(key), F.col(ts).alias(ts),
                         (F.col(ts) + F.col(duration)).alias("_deadline"))
     merged = r.unionByName(s, allowMissingColumns=True)
-    o = ordered_slices(merged, [key], [ts, "_rank", "seq"], ts).with_running(
+    o = ordered_slices(merged, [key], [ts, "_rank", "seq"], ts, ["kind", "seq"] if dedupe else None).with_running(
         "_gate_until", F.col("_deadline"), "max")
     out = o.result()
     is_open = F.when(F.col("kind") == "switch", F.lit(True)).otherwise(

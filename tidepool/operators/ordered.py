@@ -109,7 +109,8 @@ def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
 
     ``order`` lists the columns giving the total order within a key (``ts``
     first, then tie-breakers such as a sequence number).  ``dedupe`` names the
-    columns whose equal values mark redelivered copies of one row.
+    columns whose equal values mark exact redelivered copies of one row; they
+    are removed after slicing.  Slice sizes are estimated before the dedupe.
     """
     spark = df.sparkSession
     slice_rows = slice_rows or _slice_rows(spark)
@@ -128,5 +129,7 @@ def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
               .drop("_t0", "_width")
               .repartition(*[F.col(k) for k in keys], F.col(SLICE)))
     if dedupe:
-        sliced = sliced.dropDuplicates([*keys, SLICE, *dedupe])
+        # Copies share their key and time, hence their slice: dedupe inside
+        # the (key, slice) partitioning, with no shuffle of its own.
+        sliced = sliced.distinct()
     return Ordered(sliced, keys, order)

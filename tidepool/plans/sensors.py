@@ -37,6 +37,14 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_readings(_readings(spark, data_dir))
 
 
+def _usable_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable readings with copies still present, for ordered jobs that drop
+    them inside their own (sensor, slice) partitioning."""
+    return (_readings(spark, data_dir)
+            .where(F.col(KEY).isNotNull() & F.col(TS).isNotNull() & F.col(TEMP).isNotNull())
+            .select(SEQ, KEY, TS, TEMP))
+
+
 def current_registry(registry: DataFrame) -> DataFrame:
     """Each sensor's current registry entry: newest ``updated_ms`` (null lowest),
     ties to the greatest site, then model."""
@@ -147,39 +155,39 @@ def cold_reading_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_jump_alerts(spark: SparkSession, data_dir: str, threshold: float = 1.7) -> DataFrame:
     """Readings differing from the sensor's previous reading by more than ``threshold``."""
-    out = alerts.jump_alerts(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, threshold)
+    out = alerts.jump_alerts(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, dedupe=True)
     return out.select(SEQ, KEY, TS, TEMP, "diff")
 
 
 def temperature_jump_alerts_from_zero(spark: SparkSession, data_dir: str, threshold: float = 1.7) -> DataFrame:
     """Jump alerts where a sensor's unset previous value reads as 0.0."""
-    out = alerts.jump_alerts(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, initial=0.0)
+    out = alerts.jump_alerts(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, initial=0.0, dedupe=True)
     return out.select(SEQ, KEY, TS, TEMP, "diff")
 
 
 def temperature_jump_alerts_ttl(spark: SparkSession, data_dir: str, threshold: float = 1.7,
                                 ttl_ms: int = 3_600_000) -> DataFrame:
     """Jump alerts whose state is forgotten after ``ttl_ms`` without readings."""
-    out = alerts.jump_alerts(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, initial=0.0,
-                             ttl=ttl_ms)
+    out = alerts.jump_alerts(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, initial=0.0,
+                             ttl=ttl_ms, dedupe=True)
     return out.select(SEQ, KEY, TS, TEMP, "diff")
 
 
 def rising_temperature_alerts(spark: SparkSession, data_dir: str, delay_ms: int = 1000) -> DataFrame:
     """Timers fired by temperatures that keep rising for ``delay_ms``."""
-    return alerts.rising_alerts(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, delay_ms)
+    return alerts.rising_alerts(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, delay_ms, dedupe=True)
 
 
 def high_temperature_running_count(spark: SparkSession, data_dir: str, threshold: float = 90.0) -> DataFrame:
     """For each reading above ``threshold``, the sensor's count of such readings so far."""
-    out = alerts.running_count_above(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, threshold)
+    out = alerts.running_count_above(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, dedupe=True)
     return out.select(SEQ, KEY, "high_count")
 
 
 def rolling_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its sensor's running temperature total (exact decimal sum)."""
-    out = alerts.running_total(_usable(spark, data_dir), KEY, TS, SEQ, F.col(TEMP).cast("decimal(30,6)"),
-                               "running_total")
+    out = alerts.running_total(_usable_copies(spark, data_dir), KEY, TS, SEQ, F.col(TEMP).cast("decimal(30,6)"),
+                               "running_total", dedupe=True)
     return out.select(SEQ, KEY, F.col("running_total").cast("double").alias("running_total"))
 
 
@@ -199,7 +207,7 @@ def first_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_activity_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 3_600_000) -> DataFrame:
     """Activity sessions per sensor, split where silence exceeds ``gap_ms``."""
-    tagged = alerts.sessions(_usable(spark, data_dir), KEY, TS, SEQ, gap_ms)
+    tagged = alerts.sessions(_usable_copies(spark, data_dir), KEY, TS, SEQ, gap_ms, dedupe=True)
     return (tagged.groupBy(KEY, "session_start")
             .agg(F.min(TS).alias("start_ms"), F.max(TS).alias("end_ms"),
                  F.count(F.lit(1)).alias("readings"),
@@ -210,7 +218,7 @@ def sensor_activity_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 3
 def jump_alerts_top_sensors_per_site(spark: SparkSession, data_dir: str, threshold: float = 1.7,
                                      n: int = 3) -> DataFrame:
     """Top sensors per site by number of jump alerts."""
-    jumps = alerts.jump_alerts(_usable(spark, data_dir), KEY, TS, SEQ, TEMP, threshold)
+    jumps = alerts.jump_alerts(_usable_copies(spark, data_dir), KEY, TS, SEQ, TEMP, threshold, dedupe=True)
     per_sensor = jumps.groupBy(KEY).agg(F.count(F.lit(1)).alias("alerts"))
     sites = current_registry(read_table(spark, data_dir, "sensor_registry")).select(KEY, "site")
     ranked = top_n_per_group(lookup(per_sensor, sites, KEY), "site", "alerts", KEY, n)
