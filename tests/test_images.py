@@ -47,6 +47,7 @@ def _files(spark, items):
 
 
 def test_gray_weights_and_corrupt_files(spark):
+    # Paths and deliberately corrupted file bytes are made up for the test.
     rgb = np.array([[[255, 0, 0], [0, 255, 0], [0, 0, 255]]], dtype=np.uint8)
     png = _png(rgb)
     files = _files(spark, [("file:/d/a.b.png", png), ("file:/d/raw", _bmp(rgb)),

@@ -160,7 +160,7 @@ def ad_clicks_ingest(spark: SparkSession, data_dir: str, target_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the exact jobs return, over views named
+# DuckDB statements stating what the exact jobs return, over views named
 # after the tables.
 
 _AD_FIELDS_SQL = """

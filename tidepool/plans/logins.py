@@ -102,7 +102,7 @@ def logins_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the tables.
+# DuckDB statements stating what the exact jobs return, over views named after the tables.
 
 _USABLE = """(SELECT DISTINCT seq, user_id, ip, event_type, event_time, arrived_at,
                      CAST(event_time AS BIGINT) AS es

@@ -303,7 +303,7 @@ def late_rate_by_sensor(spark: SparkSession, data_dir: str, delay_ms: int = 5_00
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the exact jobs return, over views named
+# DuckDB statements stating what the exact jobs return, over views named
 # after the tables.  Timestamps are built exactly from epoch milliseconds.
 
 def _ts(ms: str) -> str:

@@ -202,7 +202,7 @@ def watermarked_sensor_window_mean(spark: SparkSession, data_dir: str, target_di
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the final results equal these batch statements.
+# DuckDB statements: the final results of the streams equal these batch statements.
 
 _RECORDS = "(SELECT DISTINCT topic, partition, \"offset\", key, value, ts FROM messages WHERE value IS NOT NULL)"
 

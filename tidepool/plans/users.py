@@ -136,7 +136,7 @@ def json_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the tables.
+# DuckDB statements stating what the exact jobs return, over views named after the tables.
 
 USERS_PARTITION_ARRAYS_SQL = """
 SELECT CAST(id % 4 AS INTEGER) AS bucket, count(*) AS members, list_sort(list(id)) AS ids FROM users GROUP BY id % 4
