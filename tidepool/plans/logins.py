@@ -76,7 +76,7 @@ def duplicate_login_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses each user logged in from, one entry per record, sorted."""
-    rows = once_per(_logins(spark, data_dir), [SEQ]).where(F.col(USER).isNotNull())
+    rows = once_per(_logins(spark, data_dir).select(SEQ, USER, "ip"), [SEQ]).where(F.col(USER).isNotNull())
     return group_values(rows, USER, "ip", "ips")
 
 

@@ -24,9 +24,15 @@ KEY, TS, SEQ, TEMP = "sensor_id", "event_ms", "seq", "temperature"
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """Readings with id, event time and temperature present, one row per ``seq``."""
-    return once_per(readings.where(F.col(KEY).isNotNull() & F.col(TS).isNotNull() & F.col(TEMP).isNotNull()),
-                    [SEQ])
+    """Readings with id, event time and temperature present, one row per ``seq``
+    (only the columns the jobs use are read and shuffled)."""
+    usable = readings.where(F.col(KEY).isNotNull() & F.col(TS).isNotNull() & F.col(TEMP).isNotNull())
+    return once_per(usable.select(SEQ, KEY, TS, TEMP), [SEQ])
+
+
+def _once(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Readings projected to ``seq`` plus ``cols``, one row per ``seq``."""
+    return once_per(_readings(spark, data_dir).select(SEQ, *cols), [SEQ])
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,36 +112,32 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 def readings_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per exact sensor id (null ids form one group), copies counted once."""
-    return (once_per(_readings(spark, data_dir), [SEQ])
-            .groupBy(KEY).agg(F.count(F.lit(1)).alias("records")))
+    return _once(spark, data_dir, KEY).groupBy(KEY).agg(F.count(F.lit(1)).alias("records"))
 
 
 def temperature_sum_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed reduce: sum and count of non-null temperatures per sensor."""
-    rows = once_per(_readings(spark, data_dir), [SEQ]).where(F.col(KEY).isNotNull())
+    rows = _once(spark, data_dir, KEY, TEMP).where(F.col(KEY).isNotNull())
     return rows.groupBy(KEY).agg(F.count(TEMP).alias("n"), exact_sum(TEMP).alias("total"))
 
 
 def bucketed_max_sum_by_sensor(spark: SparkSession, data_dir: str, buckets: int = 4,
                                zero: float = 10.0) -> DataFrame:
     """Per sensor: max within each of ``buckets`` buckets (floor ``zero``), summed over buckets."""
-    rows = (once_per(_readings(spark, data_dir), [SEQ])
-            .where(F.col(KEY).isNotNull() & F.col(TEMP).isNotNull()))
+    rows = _once(spark, data_dir, KEY, TEMP).where(F.col(KEY).isNotNull() & F.col(TEMP).isNotNull())
     out = bucketed_max_sum(rows, KEY, TEMP, F.pmod(F.col(SEQ), F.lit(buckets)), zero)
     return out.select(KEY, "buckets", "total")
 
 
 def int_mean_gate_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer mean switch duration per sensor (sum div count, truncating)."""
-    switches = once_per(read_table(spark, data_dir, "gate_switches"), [SEQ])
+    switches = once_per(read_table(spark, data_dir, "gate_switches").select(SEQ, KEY, "duration_ms"), [SEQ])
     return int_mean_by_key(switches, KEY, "duration_ms", "switches", "total_ms", "mean_ms")
 
 
 def readings_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 25.0) -> DataFrame:
     """Records with a temperature strictly above ``threshold`` (other nulls kept)."""
-    return (once_per(_readings(spark, data_dir), [SEQ])
-            .where(F.col(TEMP) > F.lit(threshold))
-            .select(SEQ, KEY, TS, TEMP))
+    return _once(spark, data_dir, KEY, TS, TEMP).where(F.col(TEMP) > F.lit(threshold))
 
 
 def cold_alarms(usable: DataFrame, below: float = 32.0) -> tuple[DataFrame, DataFrame]:
@@ -229,14 +231,14 @@ def jump_alerts_top_sensors_per_site(spark: SparkSession, data_dir: str, thresho
 
 def sensor_registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row per reading with its sensor's current registry entry."""
-    readings = once_per(_readings(spark, data_dir), [SEQ]).select(SEQ, KEY, TEMP)
+    readings = _once(spark, data_dir, KEY, TEMP)
     reg = current_registry(read_table(spark, data_dir, "sensor_registry"))
     return lookup(readings, reg, KEY).select(SEQ, KEY, TEMP, "matched", "site", "model")
 
 
 def sensor_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner equi-join of readings with every registry version of their sensor."""
-    readings = once_per(_readings(spark, data_dir), [SEQ]).select(SEQ, KEY, TEMP)
+    readings = _once(spark, data_dir, KEY, TEMP)
     reg = read_table(spark, data_dir, "sensor_registry").select(KEY, "site", "model", "updated_ms")
     return inner_join(readings, reg, KEY).select(SEQ, KEY, TEMP, "site", "model", "updated_ms")
 
@@ -244,13 +246,11 @@ def sensor_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- gates -------------------------------------------------------------------------
 
 def _gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = (once_per(_readings(spark, data_dir), [SEQ])
-                .where(F.col(KEY).isNotNull() & F.col(TS).isNotNull())
+    readings = (_readings(spark, data_dir).where(F.col(KEY).isNotNull() & F.col(TS).isNotNull())
                 .select(SEQ, KEY, TS, TEMP))
-    switches = (once_per(read_table(spark, data_dir, "gate_switches"), [SEQ])
-                .where(F.col("duration_ms").isNotNull())
+    switches = (read_table(spark, data_dir, "gate_switches").where(F.col("duration_ms").isNotNull())
                 .select(SEQ, KEY, TS, "duration_ms"))
-    return alerts.gate_open(readings, switches, KEY, TS, SEQ, "duration_ms")
+    return alerts.gate_open(readings, switches, KEY, TS, SEQ, "duration_ms", dedupe=True)
 
 
 def gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
