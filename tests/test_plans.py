@@ -33,8 +33,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 def test_ordered_job_dedupes_without_its_own_shuffle(spark, sf001):
     """Dedupe runs inside the (sensor, slice) partitioning: no exchange on seq,
-    no sort-based first() aggregate.  The sliced rows are exchanged at most
-    twice (the row branch and the per-slice summary branch)."""
+    no sort-based first() aggregate.  The static plan holds at most two
+    exchanges of the sliced rows (row branch and per-slice summary branch);
+    adaptive execution runs the second as a reuse of the first."""
     plan = _plan(sensors.temperature_jump_alerts(spark, sf001))
     row_exchanges = re.findall(r"Exchange hashpartitioning\(sensor_id#\d+, _slice#\d+L?, \d+\), REPARTITION", plan)
     assert 1 <= len(row_exchanges) <= 2
