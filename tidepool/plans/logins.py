@@ -36,25 +36,34 @@ def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "logins")
 
 
-def fail_pairs(usable: DataFrame, within_s: int = 10) -> DataFrame:
+def usable_attempts(logins: DataFrame) -> DataFrame:
+    """Usable attempts with copies still present (dropped later, inside the
+    per-user slice partitioning of the pattern job)."""
+    return (logins.where(usable_flag()).select(SEQ, USER, "ip", "event_type", "event_time")
+            .withColumn(SEC, F.col("event_time").cast("long")))
+
+
+def fail_pairs(usable: DataFrame, within_s: int = 10, dedupe: bool = True) -> DataFrame:
     """Two adjacent attempts of one user, both exactly "fail", less than
     ``within_s`` seconds apart (any attempt in between breaks the pair;
-    pairs overlap).  One row per match describing the second attempt."""
+    pairs overlap).  One row per match describing the second attempt.
+    Copies sharing ``seq`` are dropped on the way."""
     both_fail = (F.col("_prev.event_type") == "fail") & (F.col("event_type") == "fail")
     close = F.col(SEC) - F.col(f"_prev.{SEC}") < F.lit(within_s)
-    return adjacent_pairs(usable, USER, SEC, SEQ, [SEC, "event_type", SEQ], both_fail & close, "_prev")
+    return adjacent_pairs(usable, USER, SEC, SEQ, [SEC, "event_type", SEQ], both_fail & close, "_prev",
+                          dedupe=dedupe)
 
 
 def login_fail_pairs(spark: SparkSession, data_dir: str, within_s: int = 10) -> DataFrame:
     """Consecutive failed logins of one user within ``within_s`` seconds."""
-    pairs = fail_pairs(usable_logins(_logins(spark, data_dir)), within_s)
+    pairs = fail_pairs(usable_attempts(_logins(spark, data_dir)), within_s)
     return pairs.select(USER, "ip", "event_type", F.col(f"_prev.{SEQ}").alias("first_seq"),
                         F.col(SEQ).alias("second_seq"))
 
 
 def top_fail_pair_users_daily(spark: SparkSession, data_dir: str, within_s: int = 10, n: int = 5) -> DataFrame:
     """Per UTC day, the users with the most rapid failed-login pairs."""
-    pairs = fail_pairs(usable_logins(_logins(spark, data_dir)), within_s)
+    pairs = fail_pairs(usable_attempts(_logins(spark, data_dir)), within_s)
     daily = (pairs.withColumn("day", F.date_from_unix_date(F.floor(F.col(SEC) / F.lit(86_400)).cast("int")))
              .groupBy("day", USER).agg(F.count(F.lit(1)).alias("pairs")))
     return top_n_per_group(daily, "day", "pairs", USER, n).select("day", "rank", USER, "pairs")
