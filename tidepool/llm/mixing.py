@@ -148,7 +148,8 @@ def mix_sources(sized: DataFrame, weights: Mapping[str | None, float],
     drawn = _drawn_blocks(spark, sources, block_words)
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     words = F.least(F.col("end"), (F.col("block") + 1) * block_words) - first
-    pieces = drawn.join(parts, ["source_no", "block"]).select("shard", "source_no", "start", "pass", (first - F.col("start")).alias("first"),
+    # Estimates do not see how many rows an exploded sequence has; without the hint a large side could be broadcast.
+    pieces = drawn.hint("merge").join(parts, ["source_no", "block"]).select("shard", "source_no", "start", "pass", (first - F.col("start")).alias("first"),
                                                              words.alias("words"))
     return placed, pieces
 
