@@ -174,8 +174,12 @@ def mixed_texts(docs: DataFrame, weigh: Callable[[Iterable[str | None]], Mapping
     rows = rows.dropDuplicates(["id", "key"])
     mixed = rows.join(passes, F.col("id").eqNullSafe(F.col("mixed_id")) & (F.col("key") == F.col("mixed_key")))
     # Each word with the white space before it, so that a text taken whole stays as it was.
-    mixed = mixed.withColumn("words", F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1)))
-    text = F.array_join(F.flatten(F.transform("taken", lambda t: F.slice("words", (t["first"] + 1).cast("int"), t["words"].cast("int")))), "")
+    words = F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+
+    def joined(own: Column) -> Column:
+        return F.array_join(F.flatten(F.transform("taken", lambda t: F.slice(own, (t["first"] + 1).cast("int"), t["words"].cast("int")))), "")
+
+    text = F.element_at(F.transform(F.array(words), joined), 1)  # inside an array the words are found once, not for each piece
     return mixed.withColumn("mixed_text", text).select(
         *(F.col("mixed_text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
