@@ -49,13 +49,29 @@ def test_top_three_ties_by_ad(spark):
         (1, "w", 3), (2, "x", 2), (3, "y", 2)]
 
 
-def test_ingest_splits_every_line_once(spark, odd):
-    df = ads.ad_clicks_ingest(spark, odd)
+def test_click_times_beyond_timestamps_are_set_aside(spark, scratch):
+    lines = spark.createDataFrame([("99999999999999999 1 2 3 4",), ("1761962400000 1 2 3 4",)], "line string")
+    assert ads.hourly_top_ads(lines).count() == 1
+    clicks, rest = ads.ingest_clicks(lines, f"{scratch}/clicks")
+    assert spark.read.parquet(rest).select("line").collect()[0].line == "99999999999999999 1 2 3 4"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert str(ads.classify_clicks(lines).where("outcome = 'valid'").first().click_date) == "2025-11-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_an_ad_without_named_users_counts_one(spark):
+    lines = spark.createDataFrame([("0 p c  x",)], "line string")
+    assert ads.approx_distinct_users(lines).first().approx_users == 1
+
+
+def test_ingest_splits_every_line_once(spark, odd, scratch):
+    df = ads.ad_clicks_ingest(spark, odd, f"{scratch}/clicks")
     con = duck(odd)
     assert_same(df, con, ads.AD_CLICKS_INGEST_SQL)
     total = con.execute("SELECT count(*) FROM ad_log").fetchone()[0]
-    quarantined = df.count()
-    assert quarantined <= total
+    assert df.count() + spark.read.parquet(f"{scratch}/clicks/outcome=quarantine").count() == total
 
 
 def test_approx_distinct_within_bounds(spark, sf001):

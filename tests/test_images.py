@@ -106,6 +106,13 @@ def test_image_jobs_on_tables(spark, request, folder):
     assert len(three) == len(good)
     kps = im.image_keypoints(spark, data).collect()
     assert all(r.response > 400 for r in kps)
+    assert kps
+
+
+def test_png_with_a_short_header_is_not_decodable():
+    body = b"IHDR" + b"\0" * 4
+    data = b"\x89PNG\r\n\x1a\n" + struct.pack(">I", 4) + body + struct.pack(">I", zlib.crc32(body))
+    assert pixels.decode(data) is None
 
 
 def test_export_round_trip(spark, odd, scratch):

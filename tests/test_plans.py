@@ -28,7 +28,7 @@ def test_no_row_at_a_time_python(spark, sf001, fn):
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(sensors.sensor_window_min(spark, sf001))
     assert "PushedFilters: [IsNotNull(sensor_id), IsNotNull(event_ms), IsNotNull(temperature)]" in plan
-    assert "ReadSchema: struct<seq:bigint,sensor_id:string,event_ms:bigint,temperature:double>" in plan
+    assert "ReadSchema: struct<sensor_id:string,event_ms:bigint,temperature:double>" in plan
 
 
 def test_ordered_job_dedupes_without_its_own_shuffle(spark, sf001):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, duck
@@ -25,10 +26,10 @@ def test_stream_final_result_matches_sql(spark, odd, fn, sql):
 
 
 def _split_table(spark, src_dir, name, out_dir, parts):
-    """Copy a table into ``parts`` files ordered by arrival, as separate arrivals."""
+    """Copy a table into ``parts`` files that arrive newest first, as separate arrivals."""
     df = spark.read.parquet(f"{src_dir}/{name}.parquet")
     order = "arrived_at" if "arrived_at" in df.columns else "ts"
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.desc(order))))
     for i in range(1, parts + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
             f"{out_dir}/{name}.parquet/arrival={i:03d}")
@@ -59,7 +60,16 @@ def test_sensor_totals_resume(spark, odd, scratch):
     assert_same(out, duck(odd), st.RESUMABLE_SENSOR_COUNTS_SQL)
 
 
-def test_watermarked_means_drop_late_rows(spark, odd, scratch):
+def test_ingest_loses_no_old_record(spark, odd, scratch):
+    """Files newest first, one a batch: clean and quarantined readings are the distinct ones of the table."""
+    _split_table(spark, odd, "readings", scratch, 4)
+    target = f"{scratch}/job"
+    assert_same(st.readings_ingest(spark, scratch, target, max_files=1), duck(odd), st.READINGS_INGEST_SQL)
+    clean, rest = (spark.read.parquet(f"{target}/{part}").count() for part in ("clean", "quarantine"))
+    assert clean + rest == spark.read.parquet(f"{odd}/readings.parquet").select("seq").distinct().count()
+
+
+def test_watermarked_means_close_windows_once(spark, odd, scratch):
     out = st.watermarked_sensor_window_mean(spark, odd, target_dir=scratch)
     rows = out.collect()
     assert rows and all(r.readings >= 1 for r in rows)

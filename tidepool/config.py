@@ -8,6 +8,7 @@ never touches files it did not create in the same run.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -44,8 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Reads ``spark.checkpoint.dir`` (or the folder set with
-    ``SparkContext.setCheckpointDir``).  Raises when neither is set: a
-    machine-local fallback would break on a cluster.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a local session
+    uses a folder beside its warehouse, and a cluster session raises: executors
+    would not share a machine's own folder.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.getCheckpointDir()
@@ -53,8 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Unset: fall back to a folder beside the session's warehouse, which a
-        # cluster keeps on shared storage like its tables.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_tidepool_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

@@ -71,6 +71,8 @@ def decode_png(data: bytes) -> tuple[int, int, int, bytes] | None:
         if zlib.crc32(ctype + body) & 0xFFFFFFFF != crc:
             return None
         if ctype == b"IHDR":
+            if length != 13:
+                return None
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"IDAT":
             idat.append(body)
@@ -185,8 +187,8 @@ def _hessian_layer(ii: np.ndarray, height: int, width: int, size: int, step: int
     c = half
     dxy = (_box_sum(ii, oy, ox, c - lobe, c - lobe, c, c) + _box_sum(ii, oy, ox, c + 1, c + 1, c + 1 + lobe, c + 1 + lobe)
            - _box_sum(ii, oy, ox, c - lobe, c + 1, c, c + 1 + lobe) - _box_sum(ii, oy, ox, c + 1, c - lobe, c + 1 + lobe, c))
-    inv = 1.0 / (size * size)
-    dxx, dyy, dxy = dxx * inv, dyy * inv, dxy * inv
+    # Mean values, not sums, in each box, so that responses do not depend on the filter's size.
+    dxx, dyy, dxy = dxx / (lobe * w), dyy / (lobe * w), dxy / (lobe * lobe)
     return ys, xs, dxx * dyy - (0.9 * dxy) ** 2
 
 

@@ -22,6 +22,9 @@ from tidepool.operators.ranking import top_n_per_group
 from tidepool.sources.tables import read_table
 
 BAD = "-1"
+# The last millisecond of the year 9999; later click times are no timestamps.
+LAST_MS = 253_402_300_799_999
+DAY_MS = 86_400_000
 
 
 def parse_ad_log(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -60,8 +63,8 @@ def ad_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_top_ads(lines: DataFrame, n: int = 3, line: str = "line") -> DataFrame:
     fields = split_exact(F.col(line))
     ms, province, ad = field(fields, 0), field(fields, 1), field(fields, 4)
-    usable = (F.size(fields) >= 5) & is_digits(ms) & (province != "") & (ad != "")
-    hour_ms = F.floor(ms.cast("long") / F.lit(3_600_000)) * F.lit(3_600_000)
+    usable = (F.size(fields) >= 5) & is_digits(ms) & (ms.try_cast("long") <= LAST_MS) & (province != "") & (ad != "")
+    hour_ms = F.floor(ms.try_cast("long") / F.lit(3_600_000)) * F.lit(3_600_000)
     clicks = (lines.where(F.coalesce(usable, F.lit(False)))
               .select(F.timestamp_millis(hour_ms.cast("long")).alias("window_start"),
                       province.alias("province"), ad.alias("ad"))
@@ -72,12 +75,12 @@ def hourly_top_ads(lines: DataFrame, n: int = 3, line: str = "line") -> DataFram
 
 
 def hourly_top_ads_by_province(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Three most clicked ads per province in each UTC hour of click time."""
+    """Three most clicked ads per province in each UTC hour of click time; times after the year 9999 are skipped."""
     return hourly_top_ads(read_table(spark, data_dir, "ad_log"), n)
 
 
 def approx_distinct_users(lines: DataFrame, rsd: float = 0.01, line: str = "line") -> DataFrame:
-    """Exact clicks and HyperLogLog++ distinct users per ad.
+    """Exact clicks and HyperLogLog++ distinct users per ad, at least 1.
 
     ``approx_count_distinct`` keeps a fixed-size sketch per ad (about
     ``(1.106 / rsd) ** 2`` registers) and merges sketches across partitions, so
@@ -90,7 +93,7 @@ def approx_distinct_users(lines: DataFrame, rsd: float = 0.01, line: str = "line
             .select(ad.alias("ad"), F.when(user != "", user).alias("user"))
             .groupBy("ad")
             .agg(F.count(F.lit(1)).alias("exact_clicks"),
-                 F.approx_count_distinct("user", rsd).alias("approx_users")))
+                 F.greatest(F.approx_count_distinct("user", rsd), F.lit(1)).alias("approx_users")))
 
 
 def approx_distinct_users_per_ad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,20 +123,24 @@ CLICK_LINE = r"^[0-9]{1,18}( [0-9]{1,18}){4}\z"
 
 
 def classify_clicks(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Typed click columns plus ``outcome`` ('valid' / 'quarantine') for every line."""
-    valid = F.coalesce(F.col(line).rlike(CLICK_LINE), F.lit(False))
+    """Typed click columns plus ``outcome`` ('valid' / 'quarantine') for every line.
+
+    A line whose time lies after the year 9999 has no timestamp and goes to quarantine.
+    """
     parts = F.split(F.col(line), " ", -1)
+    ms = F.get(parts, F.lit(0)).try_cast("long")
+    valid = F.coalesce(F.col(line).rlike(CLICK_LINE) & (ms <= LAST_MS), F.lit(False))
 
     def num(i: int, typ: str):
         return F.when(valid, parts[i].try_cast(typ))
 
-    click_time = F.when(valid, F.timestamp_millis(parts[0].try_cast("long")))
+    click_time = F.when(valid, F.timestamp_millis(ms))
     return lines.select(
         F.col(line).alias("line"),
         click_time.alias("click_time"),
         num(1, "int").alias("province"), num(2, "int").alias("city"),
         num(3, "long").alias("user_num"), num(4, "int").alias("ad"),
-        F.to_date(click_time).alias("click_date"),
+        F.when(valid, F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))).alias("click_date"),
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"))
 
 

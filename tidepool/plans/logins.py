@@ -106,7 +106,7 @@ def logins_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = N
     schema = _logins(spark, data_dir).schema
     valid_dir, _ = ingest_with_quarantine(
         spark, data_dir, "logins", schema, target_dir, valid=usable_flag(), typed=typed_logins,
-        dedupe=[SEQ], event_time="arrived_at", partition_by=None)
+        dedupe=[SEQ], partition_by=None)
     return spark.read.parquet(valid_dir).select(SEQ, USER, "ip", "event_type", "event_time", "arrived_at")
 
 

@@ -44,8 +44,9 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable readings with copies still present, for ordered jobs that drop
-    them inside their own (sensor, slice) partitioning."""
+    """Usable readings with copies still present, for jobs whose result copies do
+    not change and ordered jobs that drop them inside their own (sensor, slice)
+    partitioning."""
     return (_readings(spark, data_dir)
             .where(F.col(KEY).isNotNull() & F.col(TS).isNotNull() & F.col(TEMP).isNotNull())
             .select(SEQ, KEY, TS, TEMP))
@@ -61,7 +62,7 @@ def current_registry(registry: DataFrame) -> DataFrame:
 
 def sensor_window_min(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """Lowest temperature per sensor and 5-second tumbling event-time window."""
-    out = tumbling_agg(_usable(spark, data_dir), [KEY], F.timestamp_millis(TS), size,
+    out = tumbling_agg(_usable_copies(spark, data_dir), [KEY], F.timestamp_millis(TS), size,
                        [F.min(TEMP).alias("min_temperature")])
     return out.select(KEY, "window_start", "window_end", "min_temperature")
 
@@ -75,7 +76,7 @@ def sensor_window_mean(spark: SparkSession, data_dir: str, size: str = "15 secon
 
 def sensor_window_min_max(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
     """Min and max temperature per sensor and 10-second window, with the end in epoch ms."""
-    out = tumbling_agg(_usable(spark, data_dir), [KEY], F.timestamp_millis(TS), size,
+    out = tumbling_agg(_usable_copies(spark, data_dir), [KEY], F.timestamp_millis(TS), size,
                        [F.min(TEMP).alias("min_temperature"), F.max(TEMP).alias("max_temperature")])
     return out.select(KEY, "window_start", "min_temperature", "max_temperature",
                       F.unix_millis("window_end").alias("end_ms"))
@@ -124,7 +125,8 @@ def temperature_sum_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_max_sum_by_sensor(spark: SparkSession, data_dir: str, buckets: int = 4,
                                zero: float = 10.0) -> DataFrame:
     """Per sensor: max within each of ``buckets`` buckets (floor ``zero``), summed over buckets."""
-    rows = _once(spark, data_dir, KEY, TEMP).where(F.col(KEY).isNotNull() & F.col(TEMP).isNotNull())
+    # Copies of a record do not change a maximum.
+    rows = read_table(spark, data_dir, "readings").where(F.col(KEY).isNotNull() & F.col(TEMP).isNotNull())
     out = bucketed_max_sum(rows, KEY, TEMP, F.pmod(F.col(SEQ), F.lit(buckets)), zero)
     return out.select(KEY, "buckets", "total")
 

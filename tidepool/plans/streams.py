@@ -130,8 +130,7 @@ def receiver_word_count(spark: SparkSession, data_dir: str, target_dir: str | No
     kept = words.receive_until_marker(recs, marker)
     drain(kept.writeStream.format("parquet").option("path", f"{target_dir}/received")
           .option("checkpointLocation", f"{target_dir}/_checkpoint_received").outputMode("append"))
-    received = (spark.readStream.schema(recs.schema).parquet(f"{target_dir}/received")
-                .withWatermark("ts", "10 minutes"))
+    received = spark.readStream.schema(recs.schema).parquet(f"{target_dir}/received")
     counts = words.windowed_word_counts(received, "3 seconds")
     words.run_to_batches(counts, f"{target_dir}/counts", "update")
     return words.window_counts_result(spark, f"{target_dir}/counts")
@@ -156,7 +155,7 @@ def readings_ingest(spark: SparkSession, data_dir: str, target_dir: str | None =
                          .alias("event_date"))
 
     clean_dir, _ = ingest_with_quarantine(spark, data_dir, "readings", table_schema(spark, data_dir, "readings"),
-                                          target_dir, valid, typed, ["seq"], "arrived_at", ["event_date"],
+                                          target_dir, valid, typed, ["seq"], ["event_date"],
                                           max_files_per_trigger=max_files)
     return spark.read.parquet(clean_dir).select("seq", "sensor_id", "event_time", "temperature", "arrived_at")
 
@@ -170,8 +169,7 @@ def resumable_sensor_counts(spark: SparkSession, data_dir: str, target_dir: str
     """
     target_dir = target_dir or fresh_work_dir(spark, "resumable_sensor_counts")
     totals = (_readings(spark, data_dir, max_files)
-              .withWatermark("arrived_at", "10 minutes")
-              .dropDuplicatesWithinWatermark(["seq"])
+              .dropDuplicates(["seq"])
               .where(F.col("sensor_id").isNotNull())
               .groupBy("sensor_id")
               .agg(F.count(F.lit(1)).alias("records"), exact_sum("temperature").alias("temperature_sum")))
@@ -191,7 +189,8 @@ def watermarked_sensor_window_mean(spark: SparkSession, data_dir: str, target_di
     target_dir = target_dir or fresh_work_dir(spark, "watermarked_sensor_window_mean")
     usable = (_readings(spark, data_dir, max_files)
               .where(F.col("sensor_id").isNotNull() & F.col("event_ms").isNotNull()
-                     & F.col("temperature").isNotNull()))
+                     & F.col("temperature").isNotNull())
+              .dropDuplicates(["seq"]))
     means = tumbling_agg(usable, ["sensor_id"], F.timestamp_millis("event_ms"), size,
                          [F.count(F.lit(1)).alias("readings"), exact_mean("temperature").alias("mean_temperature")],
                          watermark=delay)

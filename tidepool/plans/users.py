@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidepool.config import fresh_work_dir
 from tidepool.operators import layout
 from tidepool.operators.aggregates import fold_total, group_rows, observed_totals
 from tidepool.operators.udf import map_partitions, register_mean_aggregate
 from tidepool.sources.jdbc import range_read
-from tidepool.sources.json_lines import parse_objects
+from tidepool.sources.json_lines import parse_objects, quarantine
 from tidepool.sources.tables import read_table
 
 
@@ -100,14 +101,16 @@ def sql_mean_age(spark: SparkSession, data_dir: str, name: str = "mean_age") ->
 
     The registered function merges per-partition (sum, count) buffers and
     finishes with the division, so the SQL statement's inner GROUP BY does the
-    map-side update and only one small row per partition reaches it.
+    map-side update and only one small row per partition reaches it.  An empty
+    table has the mean null.
     """
     register_mean_aggregate(spark, name)
     _users(spark, data_dir).createOrReplaceTempView("users_view")
     return spark.sql(f"""
         SELECT {name}(s, c) AS mean_age
         FROM (SELECT sum(CAST(age AS BIGINT)) AS s, count(age) AS c
-              FROM users_view GROUP BY spark_partition_id())""")
+              FROM users_view GROUP BY spark_partition_id()
+              UNION ALL SELECT 0L, 0L)""")
 
 
 def jdbc_range_read(spark: SparkSession, data_dir: str, lo: int = 2001, hi: int = 2003,
@@ -121,16 +124,20 @@ def jdbc_range_read(spark: SparkSession, data_dir: str, lo: int = 2001, hi: int
 
 # -- JSON lines of persons ---------------------------------------------------------
 
-def json_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person JSON lines bound to (name string, age bigint); non-object lines are quarantined."""
-    parsed = parse_objects(read_table(spark, data_dir, "person_json"), "line",
-                           {"name": "string", "age": "bigint"})
+def person_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_objects(read_table(spark, data_dir, "person_json"), "line", {"name": "string", "age": "bigint"})
+
+
+def json_person_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Person JSON lines bound to (name string, age bigint); other lines go to ``quarantine_dir`` as text."""
+    parsed = person_lines(spark, data_dir)
+    quarantine(parsed, "line").write.parquet(quarantine_dir or fresh_work_dir(spark, "json-quarantine"))
     return parsed.where(F.col("_is_object")).select("name", "age")
 
 
 def json_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age over the person records: sum and count buffers merged, then divided."""
-    persons = json_person_records(spark, data_dir)
+    persons = person_lines(spark, data_dir).where(F.col("_is_object"))
     return persons.agg(F.count("age").alias("n"),
                        F.try_divide(F.sum("age").cast("double"), F.count("age").cast("double")).alias("mean_age"))
 

@@ -22,7 +22,12 @@ def parse_objects(lines: DataFrame, line: str, fields: dict[str, str]) -> DataFr
     single JSON object (truncated, arrays, bare values): the quarantine.
     """
     text = F.trim(F.col(line))
-    parsed = lines.where(text != "").select(F.col(line), F.try_parse_json(text).alias("_v"))
+    # The parser ignores what follows a value.  Inside an array and inside an object any such rest is an error,
+    # or a second element.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = (F.try_variant_get(in_array, "$[1]", "variant").isNull() & in_array.isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+    parsed = lines.where(text != "").select(F.col(line), F.when(alone, F.try_parse_json(text)).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     cols = []
     for name, typ in fields.items():

@@ -1,13 +1,11 @@
 """Restartable ingest: validate a raw stream into a clean table and a quarantine.
 
-Two streaming queries share the source: one appends valid, typed rows to the
-clean table, the other appends every invalid record with its raw values to
-the quarantine.  The validity test is deterministic per record, so each
-record lands in exactly one of them.  Redelivered copies are dropped with
-``dropDuplicatesWithinWatermark`` on the dedupe key, which keeps dedupe state
-bounded by the watermark delay instead of growing forever.  Both sinks are
-file sinks with their own checkpoints: a restart neither loses nor repeats a
-committed batch.
+One streaming query reads the source once.  Redelivered copies are dropped by
+their key whatever their age, so records may arrive in any order; the key state
+lives in the checkpoint.  Each batch writes its valid, typed rows and its invalid
+rows, with their raw values, to a folder of its own number in either output.  A
+retried batch writes the same folders again, so a restart neither loses nor
+repeats a record.
 """
 
 from __future__ import annotations
@@ -15,31 +13,31 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.sources.tables import stream_table
-from tidepool.streaming.runner import drain
+from tidepool.streaming.runner import batch_folder_sink, drain
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, table: str, schema: StructType,
                            target_dir: str, valid: Column, typed: Callable[[DataFrame], DataFrame],
-                           dedupe: Sequence[str], event_time: str, partition_by: Sequence[str] | None,
-                           dedupe_delay: str = "10 minutes",
+                           dedupe: Sequence[str], partition_by: Sequence[str] | None,
                            max_files_per_trigger: int | None = None) -> tuple[str, str]:
-    """Run both ingest queries over the available input; return (clean, quarantine) folders."""
+    """Run the ingest over the available input; return the (clean, quarantine) folders."""
     clean_dir, quarantine_dir = f"{target_dir}/clean", f"{target_dir}/quarantine"
-    source = (stream_table(spark, data_dir, table, schema, max_files_per_trigger)
-              .withWatermark(event_time, dedupe_delay)
-              .dropDuplicatesWithinWatermark(list(dedupe)))
-
-    clean = typed(source.where(valid))
-    writer = (clean.writeStream.format("parquet").option("path", clean_dir)
-              .option("checkpointLocation", f"{target_dir}/_checkpoints/clean").outputMode("append"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    drain(writer)
-
-    bad = source.where(~valid)
-    drain(bad.writeStream.format("parquet").option("path", quarantine_dir)
-          .option("checkpointLocation", f"{target_dir}/_checkpoints/quarantine").outputMode("append"))
+    is_valid = F.coalesce(valid, F.lit(False))
+    write_clean = batch_folder_sink(clean_dir, lambda b: typed(b.where(is_valid)), list(partition_by or []))
+    write_rest = batch_folder_sink(quarantine_dir, lambda b: b.where(~is_valid))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_clean(batch, batch_id)
+            write_rest(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    source = stream_table(spark, data_dir, table, schema, max_files_per_trigger).dropDuplicates(list(dedupe))
+    drain(source.writeStream.option("checkpointLocation", f"{target_dir}/_checkpoint").foreachBatch(write))
     return clean_dir, quarantine_dir
