@@ -30,12 +30,12 @@ STEPS = 25
 PRIOR_GOOD, PRIOR_ACCURACY, PRIOR_WEIGHT = 0.8, (0.9, 0.5), 0.02
 
 
-def _vote(good: str, bad: str) -> Column:
-    return F.expr(f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END")
+def _vote(good: str, bad: str) -> str:
+    return f"CASE WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END"
 
 
 # What each rule calls good and bad; between the two it abstains.
-RULES: dict[str, Column] = {
+RULES: dict[str, str] = {
     "length": _vote("n_words >= 80", "n_words < 30"),
     "word_length": _vote("word_chars BETWEEN 3 * n_words AND 10 * n_words", "word_chars < 2 * n_words OR word_chars > 14 * n_words"),
     "plain_words": _vote("10 * n_plain_words >= 8 * n_words", "10 * n_plain_words < 6 * n_words"),
@@ -124,17 +124,17 @@ def rule_accuracies(votes: DataFrame, rules: list[str]) -> tuple[float, Accuraci
     return good, right
 
 
-def text_quality(docs: DataFrame, rules: Mapping[str, Column] | None = None, id_col: str = "doc_id",
+def text_quality(docs: DataFrame, rules: Mapping[str, str] | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row a document: its id, the counts of ``text_features`` and ``quality``, the probability that it is good.
 
-    ``rules`` are columns over these counts that give 1 for good, -1 for bad and 0
+    ``rules`` are SQL expressions over these counts that give 1 for good, -1 for bad and 0
     for no opinion.  A null or empty text has counts of 0 and is judged by them.
     Repeated rows are kept; other columns are not read.
     """
     rules = RULES if rules is None else rules
     features = text_features(docs, id_col, text_col)
-    voted = features.select("*", *(vote.alias(f"rule_{name}") for name, vote in rules.items()))
+    voted = features.select("*", *(F.expr(vote).alias(f"rule_{name}") for name, vote in rules.items()))
     voted = stored(voted, fresh_work_dir(docs.sparkSession, "text-quality"), "votes")
     names = [f"rule_{name}" for name in rules]
     good, right = rule_accuracies(voted, names)
