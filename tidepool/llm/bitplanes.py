@@ -33,10 +33,9 @@ def shuffle_chunk(ids: np.ndarray) -> list[bytes]:
     """One compressed plane for each bit of the ids, lowest first, without the empty planes above the highest bit."""
     import zstandard
 
-    bits = np.unpackbits(np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    used = int(ids.max(initial=0)).bit_length()
     compress = zstandard.ZstdCompressor(level=3).compress
-    return [compress(plane.tobytes()) for plane in np.packbits(bits.T[:used], axis=1)]
+    used = int(ids.max(initial=0)).bit_length()
+    return [compress(np.packbits((ids >> np.uint32(bit)).astype(np.uint8) & 1).tobytes()) for bit in range(used)]
 
 
 def restore_chunk(planes: list[bytes], count: int) -> np.ndarray:
@@ -44,10 +43,10 @@ def restore_chunk(planes: list[bytes], count: int) -> np.ndarray:
     import zstandard
 
     expand = zstandard.ZstdDecompressor().decompress
-    bits = np.zeros((32, count), dtype=np.uint8)
-    for bit, plane in zip(bits, planes, strict=False):
-        bit[:] = np.unpackbits(np.frombuffer(expand(plane), dtype=np.uint8), count=count)
-    return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u4").ravel()
+    ids = np.zeros(count, dtype="<u4")
+    for bit, plane in enumerate(planes):
+        ids |= np.unpackbits(np.frombuffer(expand(plane), dtype=np.uint8), count=count).astype(np.uint32) << np.uint32(bit)
+    return ids
 
 
 def write_ids(docs: DataFrame, path: str, vocabulary: str = "word_bpe_49k.json", folder: str | None = None,
