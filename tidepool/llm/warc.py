@@ -46,9 +46,9 @@ def split_head(record: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, pairs, rest
 
 
-def page_text(page: str) -> str:
-    """A page's text: one line for each block, without scripts, styles and comments."""
-    text = html.unescape(TAG.sub("", BREAKING.sub("\n", HIDDEN.sub(" ", page.replace("\n", " ")))))
+def page_text(shown: str) -> str:
+    """The text of a page without its hidden parts: one line for each block."""
+    text = html.unescape(TAG.sub("", BREAKING.sub("\n", shown.replace("\n", " "))))
     return "\n".join(line for line in (SPACES.sub(" ", x).strip() for x in text.split("\n")) if line)
 
 
@@ -86,14 +86,14 @@ def derived(record: bytes | None) -> list[dict]:
     status, headers, body = split_head(block)
     content_type = next((v for k, v in headers if k.lower() == "content-type"), "")
     page = decoded(body, content_type)
-    title = TITLE.search(page)
-    links = [html.unescape(next(filter(None, m.groups()), "")) for m in LINK.finditer(HIDDEN.sub(" ", page))]
+    title, shown = TITLE.search(page), HIDDEN.sub(" ", page)
+    links = [html.unescape(next(filter(None, m.groups()), "")) for m in LINK.finditer(shown)]
     values = [("source-status", status), *((f"source-header-{k.lower()}", v) for k, v in headers),
               ("source-block-digest", source.get("warc-block-digest")), ("source-payload-digest", source.get("warc-payload-digest")),
               ("title", html.unescape(TAG.sub("", title[1])) if title else None), *(("outlink", x) for x in links)]
     lines = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in values if v is not None)
     return [_record("metadata", source, "application/warc-fields", lines.encode()),
-            _record("conversion", source, "text/plain; charset=utf-8", page_text(page).encode())]
+            _record("conversion", source, "text/plain; charset=utf-8", page_text(shown).encode())]
 
 
 def derive_records(responses: DataFrame, id_col: str, record_col: str = "record") -> DataFrame:
