@@ -12,6 +12,7 @@ Layout:
 * ``operators`` - reusable keyed, ordered, windowed and image operators
 * ``plans``     - the jobs themselves, one module per domain, each taking ``(spark, data_dir)``
 * ``streaming`` - Structured Streaming forms: replayable sources, stateful processors, restartable sinks
+* ``llm``       - jobs that make language-model training data from a corpus (an optional part)
 """
 
 __version__ = "0.1.0"
