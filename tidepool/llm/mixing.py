@@ -28,6 +28,7 @@ from tidepool.sources.tables import read_table
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
+SHARDS_PER_TASK, MAX_TASKS = 16, 20_000
 MAX_REPEATS = 3
 PERMUTATION_ROUNDS = 12
 BUCKET_ROWS = 2000
@@ -91,7 +92,9 @@ def _drawn_blocks(spark: SparkSession, sources: list[dict], block_words: int) ->
               .select("shard", "s.source_no", "s.blocks", (drawn_below(F.col("s.high")) - drawn_below(F.col("s.low"))).alias("n"))
               .filter("n > 0"))
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))).repartition("shard", "source_no")
+    # These few rows become many slots: a fixed number of tasks, or adaptive execution would join them into one.
+    tasks = min(MAX_TASKS, -(-shards // SHARDS_PER_TASK))
+    counts = counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))).repartition(tasks, "shard", "source_no")
     drawn = counts.select("shard", "source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot"))
     drawn = drawn.withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))).filter(F.col("pass") < MAX_REPEATS)
     block = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(SEED), "source_no", "pass"))
