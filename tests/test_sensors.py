@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same, duck
 from tidepool.operators import alerts
 from tidepool.operators.lateness import arrival_watermark
+from tidepool.operators.ordered import ordered_slices
 from tidepool.plans import sensors as s
 
 PAIRS = [
@@ -49,9 +50,9 @@ def test_matches_sql_at_sf001(spark, sf001, fn, sql):
 
 
 def test_ordered_slices_equal_single_window(spark, sf001):
-    """Tiny slices (many per sensor) must give the same rows as one slice per sensor."""
+    """Tiny slices (many per sensor) must give the same rows as one window per sensor."""
     con = duck(sf001)
-    spark.conf.set("tidepool.ordered.sliceRows", "37")
+    spark.conf.set("tidepool.ordered.sliceSeconds", "7")
     try:
         for fn, sql in [(s.temperature_jump_alerts_ttl, s.TEMPERATURE_JUMP_ALERTS_TTL_SQL),
                         (s.rolling_temperature_sum, s.ROLLING_TEMPERATURE_SUM_SQL),
@@ -60,7 +61,7 @@ def test_ordered_slices_equal_single_window(spark, sf001):
                         (s.late_readings, s.LATE_READINGS_SQL)]:
             assert_same(fn(spark, sf001), con, sql)
     finally:
-        spark.conf.unset("tidepool.ordered.sliceRows")
+        spark.conf.unset("tidepool.ordered.sliceSeconds")
 
 
 def _rise_model(rows, delay):
@@ -81,15 +82,15 @@ def _rise_model(rows, delay):
     return out
 
 
-def _rise_rows(spark, rows, delay, slice_rows=None):
+def _rise_rows(spark, rows, delay, slice_seconds=None):
     df = spark.createDataFrame([("k", t, i, float(v)) for i, (t, v) in enumerate(rows)],
                                "sensor_id string, event_ms long, seq long, temperature double")
-    if slice_rows:
-        spark.conf.set("tidepool.ordered.sliceRows", str(slice_rows))
+    if slice_seconds:
+        spark.conf.set("tidepool.ordered.sliceSeconds", str(slice_seconds))
     try:
         got = alerts.rising_alerts(df, "sensor_id", "event_ms", "seq", "temperature", delay).collect()
     finally:
-        spark.conf.unset("tidepool.ordered.sliceRows")
+        spark.conf.unset("tidepool.ordered.sliceSeconds")
     return sorted((r.armed_ms, r.fired_ms) for r in got)
 
 
@@ -117,7 +118,24 @@ def test_rise_slices_match_model(spark):
         t += rnd.choice([0, 200, 500, 900, 1000, 1500])
         rows.append((t, rnd.choice([1.0, 2.0, 3.0, 2.0, 4.0])))
     want = sorted(_rise_model([(t, i, v) for i, (t, v) in enumerate(rows)], 1000))
-    assert _rise_rows(spark, rows, 1000, slice_rows=13) == want
+    assert _rise_rows(spark, rows, 1000, slice_seconds=2.5) == want
+
+
+def test_one_wrong_clock_leaves_slices_even(spark):
+    times = [0, *(1_600_000_000_000 + i * 60_000 for i in range(600))]
+    df = spark.createDataFrame([("k", t, i) for i, t in enumerate(times)], "k string, ts long, seq long")
+    sizes = [r["count"] for r in ordered_slices(df, ["k"], ["ts", "seq"], "ts").df.groupBy("_slice").count().collect()]
+    assert max(sizes) == 60
+
+
+def test_watermark_over_ten_years_of_arrivals(spark):
+    day = 86_400_000_000
+    rows = [(i, i * 100 * day, 5_000 if i == 20 else i * 10_000) for i in range(37)]
+    df = spark.createDataFrame(rows, "seq long, arrival long, event_ms long")
+    out = arrival_watermark(df, "arrival", "seq", "event_ms", df.event_ms, 1_000)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert [(r.seq, r.watermark_ms) for r in out.where("is_late").collect()] == [(20, 189_000)]
 
 
 def test_gate_fixture(spark):

@@ -2,7 +2,7 @@
 
 Each operator is the table form of a per-key state machine over events in
 (ts, seq) order.  They are built on ``operators.ordered`` so a hot key is
-processed in parallel slices; the stream forms live in ``tidepool.streaming``.
+processed in parallel slices.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def jump_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, threshol
 
     Adds ``diff``.  ``dedupe`` drops exact copies sharing ``seq`` on the way.
     """
-    o = ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_neighbour([ts, value], "_prev")
+    o = ordered_slices(df, [key], [ts, seq], ts, dedupe).with_neighbours([ts, value], "_prev")
     prev_ts, prev_v = F.col("_prev")[ts], F.col("_prev")[value]
     live = prev_v.isNotNull()
     if ttl is not None:
@@ -38,28 +38,24 @@ def jump_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, threshol
     return out.where(F.col("diff") > F.lit(threshold)).drop("_prev")
 
 
-def _dd(dedupe: bool, seq: str):
-    return [seq] if dedupe else None
-
-
 def running_count_above(df: DataFrame, key: str, ts: str, seq: str, value: str, threshold: float,
                         out: str = "high_count", dedupe: bool = False) -> DataFrame:
     """For each row above ``threshold``, how many such rows its key has had so far."""
     high = df.where(F.col(value) > F.lit(threshold))
-    o = ordered_slices(high, [key], [ts, seq], ts, _dd(dedupe, seq)).with_running(out, F.lit(1), "count")
+    o = ordered_slices(high, [key], [ts, seq], ts, dedupe).with_running(out, F.lit(1), "count")
     return o.result()
 
 
 def running_total(df: DataFrame, key: str, ts: str, seq: str, value: Column, out: str,
                   dedupe: bool = False) -> DataFrame:
     """Running sum of ``value`` per key in (ts, seq) order, including the current row."""
-    return ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_running(out, value, "sum").result()
+    return ordered_slices(df, [key], [ts, seq], ts, dedupe).with_running(out, value, "sum").result()
 
 
 def sessions(df: DataFrame, key: str, ts: str, seq: str, gap: int, dedupe: bool = False) -> DataFrame:
     """Tag rows with ``session_start``: a session starts at a key's first row and
     wherever the gap to the previous row exceeds ``gap``."""
-    o = ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq)).with_neighbour([ts], "_prev")
+    o = ordered_slices(df, [key], [ts, seq], ts, dedupe).with_neighbours([ts], "_prev")
     starts = F.col("_prev").isNull() | (F.col(ts) - F.col("_prev")[ts] > F.lit(gap))
     o = Ordered(o.df.withColumn("_start", F.when(starts, F.col(ts))), o.keys, o.order)
     return o.with_running("session_start", F.col("_start"), "max").result().drop("_prev", "_start")
@@ -74,30 +70,28 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay:
     nothing.  A timer fires at its deadline unless a fall at or before the
     deadline cancelled it; timers pending at the end of input fire.
 
-    Between two falls the value never decreases ("run").  Within a run the
-    armed timers are a greedy chain over the run's rise times (a rise arms
-    only after the previous deadline has passed), and a timer fires iff its
-    deadline is before the run's end (the next fall).  Runs are grouped by
+    The rows of a key are cut into runs at each fall and at each pause longer
+    than ``delay``, which no pending timer outlives.  Within a run the armed
+    timers are a greedy chain over the run's rise times (a rise arms only after
+    the previous deadline has passed), and a timer fires iff its deadline is
+    before the fall that ends the run, if one does.  Runs are grouped by
     (key, run), so a hot key is spread over many groups; one group holds the
     rise times of one run.
     """
-    o = (ordered_slices(df, [key], [ts, seq], ts, _dd(dedupe, seq))
-         .with_neighbour([value], "_prev")
-         .with_neighbour([ts, value], "_next", following=True))
+    o = ordered_slices(df, [key], [ts, seq], ts, dedupe).with_neighbours([ts, value], "_prev", "_next")
     d = o.df
     prev_v, next_v = F.col("_prev")[value], F.col("_next")[value]
-    new_run = F.col("_prev").isNull() | (F.col(value) < prev_v)
+    new_run = F.col("_prev").isNull() | (F.col(value) < prev_v) | (F.col(ts) - F.col("_prev")[ts] > delay)
+    last = F.col("_next").isNull() | (F.col("_next")[ts] - F.col(ts) > delay)
     d = d.withColumn("_new_run", new_run.cast("int"))
     o = Ordered(d, o.keys, o.order).with_running("_run", F.col("_new_run"), "sum")
     d = o.result()
     rise = F.col("_prev").isNotNull() & (F.col(value) > prev_v)
-    # The run ends where the next row falls; the key's last row ends it at infinity.
-    run_end = F.when(F.col("_next").isNull(), F.lit(None).cast("long")) \
-        .when(next_v < F.col(value), F.col("_next")[ts])
+    run_end = F.when(~last & (next_v < F.col(value)), F.col("_next")[ts])
     per_run = (d.groupBy(key, "_run")
                .agg(F.array_sort(F.collect_list(F.when(rise, F.col(ts)))).alias("_rises"),
                     F.max(run_end).alias("_end"),
-                    F.max(F.col("_next").isNull().cast("int")).alias("_open")))
+                    F.max(last.cast("int")).alias("_open")))
     empty = F.array().cast("array<struct<armed_ms:bigint,fired_ms:bigint>>")
     start = F.struct(empty.alias("timers"), F.lit(None).cast("long").alias("last"))
 
@@ -133,7 +127,7 @@ def gate_open(readings: DataFrame, switches: DataFrame, key: str, ts: str, seq:
                         F.col(key).alias(key), F.col(ts).alias(ts),
                         (F.col(ts) + F.col(duration)).alias("_deadline"))
     merged = r.unionByName(s, allowMissingColumns=True)
-    o = ordered_slices(merged, [key], [ts, "_rank", "seq"], ts, ["kind", "seq"] if dedupe else None).with_running(
+    o = ordered_slices(merged, [key], [ts, "_rank", "seq"], ts, dedupe).with_running(
         "_gate_until", F.col("_deadline"), "max")
     out = o.result()
     is_open = F.when(F.col("kind") == "switch", F.lit(True)).otherwise(

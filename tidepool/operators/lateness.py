@@ -16,16 +16,17 @@ from tidepool.operators.ordered import ordered_slices
 
 
 def arrival_watermark(df: DataFrame, arrival: str, seq: str, event: str, advances: Column,
-                      delay: int, dedupe: bool = True, out: str = "watermark_ms") -> DataFrame:
+                      delay: int, dedupe: bool = True, out: str = "watermark_ms", ticks: int = 1_000_000) -> DataFrame:
     """Add ``out`` (greatest earlier ``advances`` value minus ``delay``, null
     before any) and ``is_late`` (``event < watermark``, strictly).
 
-    ``arrival`` is a numeric arrival-time column; ties are broken by ``seq``.
+    ``arrival`` is a numeric arrival-time column of ``ticks`` units a second;
+    ties are broken by ``seq``.
     ``advances`` is the event time of rows that move the watermark (null for
     rows that do not, as with a punctuated marker).
     """
     rows = df.withColumn("_adv", advances)
-    o = ordered_slices(rows, [], [arrival, seq], arrival, dedupe=[seq] if dedupe else None)
+    o = ordered_slices(rows, [], [arrival, seq], arrival, dedupe, ticks)
     o = o.with_running("_max_before", F.col("_adv"), "max", include_current=False)
     return (o.result()
             .withColumn(out, F.col("_max_before") - F.lit(delay))

@@ -2,37 +2,34 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one
 task; with one sensor or user holding a third of a 100 TB stream that task
-never finishes.  Here each key's timeline is cut into *slices* of roughly
-``slice_rows`` rows:
+never finishes.  Here the timeline is cut into *slices* of a fixed duration:
 
-1. ``ordered_slices`` computes per-key (count, min ts, max ts) with a partial
-   aggregate, derives a slice width so each slice holds about ``slice_rows``
-   rows, and hash-partitions rows by (key, slice).  Redelivered copies are
-   dropped inside that same partitioning, so dedupe costs no extra shuffle.
+1. ``ordered_slices`` derives a row's slice from its own time and hash-partitions
+   the rows by (key, slice), the only shuffle of the rows.  Redelivered copies
+   are dropped inside that same partitioning.
 2. Work inside a slice is an ordinary window over (key, slice).
-3. What a slice needs from earlier slices (the previous row, a running sum or
+3. What a slice needs from the others (the neighbouring row, a running sum or
    max) comes from a per-slice summary table - one row per slice, so small -
-   prefixed over the key's slices and joined back.
-
-The result equals a single window over the whole key, row for row.  With no
-key (a stream-wide order, e.g. a watermark) a constant key is used and slices
-split the whole stream.  Rows must have non-null keys and order columns.
+   prefixed over the key's slices and joined back on (key, slice).
+
+The result equals a single window over the whole key, row for row.  The duration
+need only keep one key's rows of that time within a task; as it does not follow
+from the data, a reading with a wrong clock gets a slice of its own and leaves the
+others as they are.  Without keys (a stream-wide order, e.g. a watermark) the slices
+split the whole stream and are shorter.  Rows must have non-null keys and order
+columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
-SLICE_ROWS_CONF = "tidepool.ordered.sliceRows"
-DEFAULT_SLICE_ROWS = 1_000_000
-
-
-def _slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
+SLICE_SECONDS_CONF = "tidepool.ordered.sliceSeconds"
+KEY_SLICE_SECONDS, STREAM_SLICE_SECONDS = 3600, 60
 
 
 class Ordered:
@@ -54,25 +51,24 @@ class Ordered:
         return df.join(per_slice, [*self.keys, SLICE], "left")
 
     # -- neighbours --------------------------------------------------------
-    def with_neighbour(self, fields: Sequence[str], out: str, following: bool = False) -> "Ordered":
-        """Add struct column ``out`` holding ``fields`` of the previous row of
-        the same key (or the next one with ``following``); null at the key's
-        first (last) row."""
+    def with_neighbours(self, fields: Sequence[str], previous: str, following: str | None = None) -> "Ordered":
+        """Add struct column ``previous`` holding ``fields`` of the key's row before
+        this one, and ``following`` with those of the row after it if a name is
+        given; null where the key has no such row."""
         packed = F.struct(*[F.col(f) for f in fields])
-        w = self._in_slice()
-        near = F.lead(packed).over(w) if following else F.lag(packed).over(w)
         order_key = F.struct(*[F.col(c) for c in self.order])
-        edge = F.min_by(packed, order_key) if following else F.max_by(packed, order_key)
-        slices = self.df.groupBy(*self.keys, SLICE).agg(edge.alias("_edge"))
-        ws = self._over_slices()
-        carried = slices.select(*self.keys, SLICE,
-                                (F.lead("_edge").over(ws) if following else F.lag("_edge").over(ws))
-                                .alias("_carry"))
-        df = self._join_back(self.df.withColumn("_near", near), carried)
-        df = (df.withColumn(out, F.when(F.col("_near").isNotNull(), F.col("_near"))
-                            .otherwise(F.col("_carry")))
-              .drop("_near", "_carry"))
-        return Ordered(df, self.keys, self.order)
+        rows, slices = self._in_slice(), self._over_slices()
+        near = {previous: F.lag(packed).over(rows)}
+        edges = [F.max_by(packed, order_key).alias("_last")]
+        carried = [F.lag("_last").over(slices).alias(f"_carried{previous}")]
+        if following:
+            near[following] = F.lead(packed).over(rows)
+            edges.append(F.min_by(packed, order_key).alias("_first"))
+            carried.append(F.lead("_first").over(slices).alias(f"_carried{following}"))
+        per_slice = self.df.groupBy(*self.keys, SLICE).agg(*edges).select(*self.keys, SLICE, *carried)
+        df = self._join_back(self.df.withColumns(near), per_slice)
+        df = df.withColumns({out: F.coalesce(out, f"_carried{out}") for out in near})
+        return Ordered(df.drop(*(f"_carried{out}" for out in near)), self.keys, self.order)
 
     # -- running aggregates ------------------------------------------------
     def with_running(self, out: str, value: Column, kind: str = "sum",
@@ -100,36 +96,22 @@ class Ordered:
         return Ordered(df, self.keys, self.order)
 
     def result(self) -> DataFrame:
-        return self.df.drop(SLICE, "_all")
+        return self.df.drop(SLICE)
 
 
 def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
-                   dedupe: Sequence[str] | None = None, slice_rows: int | None = None) -> Ordered:
-    """Slice ``df`` per key along the numeric column ``ts`` (see module doc).
+                   dedupe: bool = False, ticks: int = 1000) -> Ordered:
+    """Slice ``df`` per key along the whole-number column ``ts`` (see module doc).
 
     ``order`` lists the columns giving the total order within a key (``ts``
-    first, then tie-breakers such as a sequence number).  ``dedupe`` names the
-    columns whose equal values mark exact redelivered copies of one row; they
-    are removed after slicing.  Slice sizes are estimated before the dedupe.
+    first, then tie-breakers such as a sequence number).  ``dedupe`` removes
+    exact copies of a row after slicing.  ``ticks`` is the number of units of ``ts``
+    in a second.
     """
-    spark = df.sparkSession
-    slice_rows = slice_rows or _slice_rows(spark)
-    keys = list(keys)
-    if not keys:
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))
-             .select(*keys, "_t0",
-                     F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1)
-                                                 * F.lit(slice_rows) / F.col("_n")))
-                     .cast("long").alias("_width")))
-    sliced = (df.join(stats, keys)
-              .withColumn(SLICE, F.floor((F.col(ts) - F.col("_t0")) / F.col("_width")).cast("long"))
-              .drop("_t0", "_width")
-              .repartition(*[F.col(k) for k in keys], F.col(SLICE)))
-    if dedupe:
-        # Copies share their key and time, hence their slice: dedupe inside
-        # the (key, slice) partitioning, with no shuffle of its own.
-        sliced = sliced.distinct()
-    return Ordered(sliced, keys, order)
+    default = KEY_SLICE_SECONDS if keys else STREAM_SLICE_SECONDS
+    seconds = float(df.sparkSession.conf.get(SLICE_SECONDS_CONF, str(default)))
+    width = F.lit(max(1, round(seconds * ticks))).cast("long")
+    # A slice is named by its first tick.
+    sliced = df.withColumn(SLICE, F.col(ts) - F.pmod(F.col(ts), width)).repartition(*keys, SLICE)
+    # Copies share their key and time, hence their slice: no shuffle of their own.
+    return Ordered(sliced.distinct() if dedupe else sliced, keys, order)

@@ -16,9 +16,11 @@ from tidepool.operators.ordered import ordered_slices
 
 
 def adjacent_pairs(df: DataFrame, key: str, ts: str, seq: str, carry: Sequence[str],
-                   predicate: Column, prev: str = "_prev", dedupe: bool = False) -> DataFrame:
+                   predicate: Column, prev: str = "_prev", dedupe: bool = False,
+                   ticks: int = 1000) -> DataFrame:
     """Rows that, with their predecessor (struct ``prev`` of ``carry`` fields),
-    satisfy ``predicate``.  Order within a key is (ts, seq).  ``dedupe`` drops
+    satisfy ``predicate``.  Order within a key is (ts, seq),
+    with ``ticks`` units of ``ts`` in a second.  ``dedupe`` drops
     exact copies sharing ``seq`` inside the slice partitioning."""
-    o = ordered_slices(df, [key], [ts, seq], ts, [seq] if dedupe else None).with_neighbour(list(carry), prev)
+    o = ordered_slices(df, [key], [ts, seq], ts, dedupe, ticks).with_neighbours(list(carry), prev)
     return o.result().where(predicate)

@@ -51,7 +51,7 @@ def fail_pairs(usable: DataFrame, within_s: int = 10, dedupe: bool = True) -> Da
     both_fail = (F.col("_prev.event_type") == "fail") & (F.col("event_type") == "fail")
     close = F.col(SEC) - F.col(f"_prev.{SEC}") < F.lit(within_s)
     return adjacent_pairs(usable, USER, SEC, SEQ, [SEC, "event_type", SEQ], both_fail & close, "_prev",
-                          dedupe=dedupe)
+                          dedupe=dedupe, ticks=1)
 
 
 def login_fail_pairs(spark: SparkSession, data_dir: str, within_s: int = 10) -> DataFrame:
