@@ -121,3 +121,20 @@ def test_export_round_trip(spark, odd, scratch):
     assert set(back) == set(gray)
     for name, r in back.items():
         assert (r.width, r.height, r.data) == (gray[name].width, gray[name].height, gray[name].data)
+
+
+def test_export_returns_every_written_name(spark, scratch):
+    gray = np.array([[7, 8, 9]], dtype=np.uint8)
+    names = ["_a.png", ".b.png", "c", "d.png"]
+    _files(spark, [(f"in/{n}", _png(gray, color=0)) for n in names]).write.parquet(f"{scratch}/image_files.parquet")
+    back = im.image_export(spark, scratch, target_dir=f"{scratch}/out").collect()
+    assert sorted((r.file_name, list(r.data)) for r in back) == sorted((n, [7, 8, 9]) for n in names)
+
+
+def test_export_fails_on_a_name_clash_of_images_only(spark, scratch):
+    png = _png(np.array([[7]], dtype=np.uint8), color=0)
+    _files(spark, [("x/a.png", png), ("y/a.png", b"no image")]).write.parquet(f"{scratch}/one/image_files.parquet")
+    assert im.image_export(spark, f"{scratch}/one").count() == 1
+    _files(spark, [("x/a.png", png), ("y/a.png", png)]).write.parquet(f"{scratch}/two/image_files.parquet")
+    with pytest.raises(ValueError, match="clash"):
+        im.image_export(spark, f"{scratch}/two")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.config import fresh_work_dir
 from tidepool.functions import pixels
-from tidepool.sources.images import read_image_files, write_files
+from tidepool.sources.images import read_image_files, read_written_files, write_files
 from tidepool.sources.tables import read_table
 
 DECODED = "path string, decodable boolean, width int, height int, channels int, mode int, data binary"
@@ -107,28 +107,27 @@ def image_keypoints(spark: SparkSession, data_dir: str, threshold: float = 400.0
         _keypoint_batches(threshold, octaves, layers), KEYPOINTS)
 
 
+def clashing_names(files: DataFrame) -> DataFrame:
+    """File names that more than one decodable image has.  Only files that share a name are decoded."""
+    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
+    shared = named.groupBy("file_name").agg(F.count(F.lit(1)).alias("files")).where("files > 1")
+    suspects = named.join(shared, "file_name", "left_semi").select("path", "content")
+    decodable = decode_images(suspects, with_pixels=False).where("decodable")
+    return (decodable.groupBy(F.substring_index("path", "/", -1).alias("file_name")).agg(F.count(F.lit(1)).alias("files"))
+            .where("files > 1"))
+
+
 def image_export(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write each gray image to its own lossless PNG file named ``name.format`` and read them back."""
-    target_dir = target_dir or fresh_work_dir(spark, "image_export")
-    gray = gray_images(read_image_files(read_table(spark, data_dir, "image_files")))
-    named = gray.withColumn("file_name", F.when(F.col("format").isNull(), F.col("name"))
-                            .otherwise(F.concat_ws(".", "name", "format")))
-    write_files(named.select("file_name", "width", "height", "data"), target_dir)
-    return read_back(spark, target_dir)
-
-
-def _read_back_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            img = pixels.decode(content)
-            if img is None:
-                raise ValueError(f"written image is not readable: {path}")
-            w, h, _ch, data = img
-            out.append((path.rsplit("/", 1)[-1], w, h, data))
-        yield pd.DataFrame(out, columns=["file_name", "width", "height", "data"])
-
-
-def read_back(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    return files.mapInPandas(_read_back_batches, "file_name string, width int, height int, data binary")
+    """Write each gray image to its own lossless PNG file named ``name.format`` and read them back.
+
+    Two images with one file name fail the job before anything is written.
+    """
+    work_dir = fresh_work_dir(spark, "image_export")
+    target_dir = target_dir or f"{work_dir}/files"
+    files = read_image_files(read_table(spark, data_dir, "image_files"))
+    clashes = clashing_names(files).limit(5).collect()
+    if clashes:
+        raise ValueError(f"file name clash: {[r.file_name for r in clashes]}")
+    named = gray_images(files).withColumn("file_name", F.substring_index("path", "/", -1))
+    write_files(named.select("file_name", "width", "height", "data"), target_dir).write.parquet(f"{work_dir}/written")
+    return read_written_files(spark.read.parquet(f"{work_dir}/written"), target_dir)

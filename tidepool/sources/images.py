@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.functions import pixels
 
@@ -37,6 +36,8 @@ def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
         while local.startswith("//"):
             local = local[1:]
         return pafs.LocalFileSystem(), local
+    if folder.startswith("s3a://"):
+        folder = folder.replace("s3a", "s3", 1)
     if "://" in folder:
         return pafs.FileSystem.from_uri(folder)
     return pafs.LocalFileSystem(), folder
@@ -59,15 +60,31 @@ def _write_batches(folder: str):
     return run
 
 
-def write_files(images: DataFrame, folder: str) -> int:
+def write_files(images: DataFrame, folder: str) -> DataFrame:
     """Write (file_name, width, height, data) gray images as lossless PNG files.
 
-    Two images mapping to one file name fail the job before anything is
-    written; any write error fails its task and so the job.  Returns the
-    number of files written.
+    Names must be distinct.  The result has ``file_name`` and ``bytes`` of each file
+    and writes the files whenever it is computed; any write error fails its task and
+    so the job.
     """
-    clash = images.groupBy("file_name").count().where(F.col("count") > 1).limit(5).collect()
-    if clash:
-        raise ValueError(f"file name clash: {[r.file_name for r in clash]}")
-    written = images.mapInPandas(_write_batches(folder), "file_name string, bytes long")
-    return written.agg(F.count(F.lit(1)).alias("n")).first().n
+    return images.mapInPandas(_write_batches(folder), "file_name string, bytes long")
+
+
+def _read_batches(folder: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(folder)
+        for pdf in batches:
+            for name in pdf["file_name"]:
+                with fs.open_input_stream(f"{base}/{name}") as stream:
+                    image = pixels.decode(stream.read())
+                if image is None:
+                    raise ValueError(f"written image is not readable: {name}")
+                width, height, _, data = image
+                yield pd.DataFrame({"file_name": [name], "width": [width], "height": [height], "data": [data]})
+
+    return run
+
+
+def read_written_files(written: DataFrame, folder: str) -> DataFrame:
+    """The images that ``written`` names, read by name: listing a folder would hide names that begin with ``_`` or ``.``."""
+    return written.select("file_name").mapInPandas(_read_batches(folder), "file_name string, width int, height int, data binary")
