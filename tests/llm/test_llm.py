@@ -121,6 +121,22 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert stay == sorted({r for i, r in root.items()})
 
 
+def test_copies_edited_separately_join_through_their_original(spark):
+    # Made-up copies: each is like the original, and less like one another than the threshold.
+    rng = np.random.default_rng(3)
+    words = [f"w{x}" for x in rng.integers(0, 5000, 400)]
+    rows = [(0, " ".join(words))]
+    for copy in range(1, 401):
+        edited = list(words)
+        for n, at in enumerate(rng.choice(80, 5, replace=False)):
+            edited[5 * at] = f"c{copy}x{n}"
+        rows.append((copy, " ".join(edited)))
+    sets = [_sets(t) for _, t in rows]
+    assert all(len(sets[0] & s) >= 0.85 * len(sets[0] | s) for s in sets)
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.group_id for r in groups.collect()} == {0}
+
+
 def test_text_counts_equal_brute_force(docs):
     got = quality_rules.text_quality(docs).collect()
     assert len(got) == len(ROWS) and all(0 <= r.quality <= 1 for r in got)

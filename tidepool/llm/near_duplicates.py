@@ -11,6 +11,10 @@
    closely, and pairs well below the threshold are dropped.
 4. The rest is confirmed on the full shingle sets.  First each class checks one
    candidate, then more; pairs that confirmed links join already need no check.
+5. Large buckets that still hold several groups are searched whole, in blocks that
+   tasks compare two at a time: by sketches for the classes that may have a link
+   to another group, then by the full shingle sets of these.  Tasks return only
+   links that join groups.
 
 Bands miss a pair at a similarity of 0.85 with a chance under 1 in 100,000.
 """
@@ -23,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from tidepool.config import fresh_work_dir
@@ -38,6 +43,8 @@ SKETCH_BITS = 512
 # Estimates stray by about 0.026 at the threshold; five times that keep what may be a link.
 MARGIN = 0.13
 SMALL_BUCKET = 4
+# Classes, and shingles, in a block of a large bucket.
+SKETCH_BLOCK, TEXT_BLOCK, BLOCK_SHINGLES = 2048, 256, 1 << 20
 
 _RANDOM = np.random.default_rng(20)
 MULTIPLIERS = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -101,14 +108,14 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, schema)
 
 
-def _bytes_of(batch: pa.RecordBatch, column: str) -> list[bytes]:
+def _bytes_of(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
 def _neighbours(keys: DataFrame) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of classes from (``key``, ``class``) rows."""
+    """Candidate pairs ``a``, ``b`` of classes from (``key``, ``class``) rows, and the ``bucket`` of each large bucket."""
     ordered = keys.repartitionByRange("key", "class").sortWithinPartitions("key", "class")
-    pair = StructType([StructField("a", BinaryType(), False), StructField("b", BinaryType(), False)])
+    schema = StructType([StructField("a", BinaryType()), StructField("b", BinaryType()), StructField("bucket", LongType())])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_bucket, held_class = np.zeros(0, np.int64), []
@@ -122,12 +129,13 @@ def _neighbours(keys: DataFrame) -> DataFrame:
                 # Beyond the direct neighbour only near the start of a bucket, which covers a small one whole.
                 later = np.flatnonzero((bucket[lag:] == bucket[:-lag]) & ((place[lag:] < SMALL_BUCKET) | (lag == 1))) + lag
                 found += [(classes[i - lag], classes[i]) for i in later.tolist() if i >= new]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([min(p) for p in found], pa.binary()),
-                                                  pa.array([max(p) for p in found], pa.binary())], names=["a", "b"])
+            large = bucket[new:][place[new:] == SMALL_BUCKET].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([min(p) for p in found] + [None] * len(large), pa.binary()),
+                                              pa.array([max(p) for p in found] + [None] * len(large), pa.binary()),
+                                              pa.array([None] * len(found) + large, pa.int64())], names=schema.names)
             held_bucket, held_class = bucket[-SMALL_BUCKET:], classes[-SMALL_BUCKET:]
 
-    return ordered.mapInArrow(link, pair).filter("a != b").distinct()
+    return ordered.mapInArrow(link, schema).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -150,6 +158,118 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(compare, schema).filter("linked").select("a", "b")
 
 
+def _rooted(classes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``classes`` with the ``root`` of each class; one without links is its own."""
+    if roots is None:
+        return classes.withColumn("root", F.col("class"))
+    named = roots.select(F.col("node").alias("class"), F.col("root").alias("linked_root"))
+    return classes.join(named, "class", "left").withColumn("root", F.coalesce("linked_root", "class")).drop("linked_root")
+
+
+def _blocks(members: DataFrame, sizes: DataFrame, block: int) -> GroupedData:
+    """The members of each bucket in groups of two blocks, so that each two members with different roots meet.
+
+    Members outside the bucket's largest component (``first``) meet all members;
+    those inside it need not meet each other.
+    """
+    def count(n: str, shingles: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / block, F.col(shingles) / BLOCK_SHINGLES)).cast("long")
+
+    rows = members.join(sizes.select("bucket", "main", count("n_other", "other_shingles").alias("high"),
+                                     count("n", "shingles").alias("wide")), "bucket")
+    salt = F.xxhash64("class", "bucket")
+    first = (rows.filter("root != main").withColumn("first", F.lit(True)).withColumn("x", F.pmod(salt, "high"))
+             .withColumn("y", F.explode(F.expr("sequence(0L, wide - 1)"))))
+    second = (rows.withColumn("first", F.lit(False)).withColumn("x", F.explode(F.expr("sequence(0L, high - 1)")))
+              .withColumn("y", F.pmod(salt, "wide")))
+    return first.unionByName(second).drop("main", "high", "wide").groupBy("bucket", "x", "y")
+
+
+def _bucket_sizes(members: DataFrame) -> DataFrame:
+    """Members and shingles of each bucket with several roots, in all and outside its largest component ``main``."""
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    return (parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"),
+                                        F.max(F.struct("n", "root", "shingles")).alias("most"))
+            .filter("n > most.n").select("bucket", "n", "shingles", F.col("most.root").alias("main"),
+                                         F.expr("n - most.n").alias("n_other"),
+                                         F.expr("shingles - most.shingles").alias("other_shingles")))
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of the two blocks in a group, and a number for each row's root."""
+    first = table.column("first").to_numpy()
+    roots = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(first), np.flatnonzero(~first), roots
+
+
+def _maybe_linked(members: GroupedData, percent: int) -> DataFrame:
+    """``bucket`` and ``class`` of the members whose sketch is near that of a member with another root."""
+    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES / SKETCH_BITS * (1 - percent / 100 + MARGIN)))
+
+    def search(table: pa.Table) -> pa.Table:
+        first, second, roots = _sides(table)
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+        near = np.zeros(table.num_rows, dtype=bool)
+        for row in first:
+            bits = np.bitwise_count(sketches[second] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+            found = second[(bits <= most) & (roots[second] != roots[row])]
+            near[found] = True
+            near[row] = len(found) > 0
+        return table.select(["bucket", "class"]).filter(pa.array(near))
+
+    return members.applyInArrow(search, "bucket long, class binary").distinct()
+
+
+def _joining_links(members: GroupedData, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between members with different roots, by their full shingle sets; no more than join them."""
+    def search(table: pa.Table) -> pa.Table:
+        first, second, roots = _sides(table)
+        names, links = table.column("class").to_pylist(), []
+        sets = shingle_sets(_bytes_of(table, "text"), SHINGLE_WORDS)
+        sizes = np.array([len(s) for s in sets])
+        values, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in second)]), return_inverse=True)
+        starts = np.cumsum(sizes[second]) - sizes[second]
+        for row in first if len(second) else []:
+            at = np.minimum(np.searchsorted(values, sets[row]), len(values) - 1)
+            shared = np.zeros(len(values), dtype=bool)
+            shared[at[values[at] == sets[row]]] = True
+            both = np.add.reduceat(shared[places], starts, dtype=np.int64)
+            linked = 100 * both >= percent * (sizes[row] + sizes[second] - both)
+            for other in second[linked & (roots[second] != roots[row])].tolist():
+                if roots[other] != roots[row]:
+                    links.append(sorted((names[row], names[other])))
+                    roots = np.where(roots == roots[other], roots[row], roots)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    return members.applyInArrow(search, "a binary, b binary")
+
+
+def _texts_of(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class`` and the text of its member."""
+    wanted = classes.select("class", F.col("member.id").alias("id"), F.col("member.text_key").alias("text_key"))
+    return (rows.alias("r").join(wanted.alias("w"), F.expr("r.text_key = w.text_key and r.id <=> w.id"))
+            .groupBy("w.class", "w.id", "w.text_key").agg(F.first("r.text").alias("text")).select("class", "text"))
+
+
+def _links_in_large_buckets(rows: DataFrame, classes: DataFrame, large: DataFrame, roots: DataFrame | None,
+                            percent: int, folder: str) -> DataFrame | None:
+    """Links between classes with different roots that share a large bucket, enough to join all that have one."""
+    keys = classes.select("class", "n_shingles", F.explode("keys").alias("key"))
+    members = keys.withColumn("bucket", F.shiftright("key", 20)).drop("key").join(large, "bucket")
+    members = stored(_rooted(members, roots), folder, "large-members")
+    sizes = stored(_bucket_sizes(members), folder, "large-sizes")
+    if sizes.isEmpty():
+        return None
+    sketched = members.join(classes.select("class", "sketch"), "class")
+    near = stored(_maybe_linked(_blocks(sketched, sizes, SKETCH_BLOCK), percent), folder, "near-members")
+    if near.isEmpty():
+        return None
+    texts = stored(_texts_of(rows, classes.join(near.select("class").distinct(), "class")), folder, "near-texts")
+    members = stored(members.join(near, ["bucket", "class"]), folder, "open-members")
+    sizes = stored(_bucket_sizes(members), folder, "open-sizes")
+    return _joining_links(_blocks(members.join(texts, "class"), sizes, TEXT_BLOCK), percent)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row a document: its id, ``text_key`` (a hash of the text), ``n_shingles``, ``group`` and ``group_id``.
 
@@ -166,9 +286,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     described = stored(shingle_classes(rows), folder, "documents")
     classes = stored(described.filter("class is not null").groupBy("class")
                      .agg(F.min(F.struct("id", "text_key")).alias("member"), F.min("id").alias("least_id"),
-                          F.first("sketch").alias("sketch"), F.first("keys").alias("keys")), folder, "classes")
+                          F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+                          F.first("keys").alias("keys")), folder, "classes")
 
-    pairs = _neighbours(classes.select(F.explode("keys").alias("key"), "class"))
+    near = stored(_neighbours(classes.select(F.explode("keys").alias("key"), "class")), folder, "neighbours")
+    pairs, large = near.filter("a != b").select("a", "b"), near.filter("bucket is not null").select("bucket").distinct()
     sketch = classes.select("class", F.col("sketch"))
     pairs = (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
              .withColumn("alike", similarity(_differing_bits("sketch_a", "sketch_b")))
@@ -176,10 +298,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     pairs = stored(pairs, folder, "pairs-0")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    wanted = wanted.select("class", F.col("member.id").alias("id"), F.col("member.text_key").alias("text_key"))
-    texts = (rows.alias("r").join(wanted.alias("w"), F.expr("r.text_key = w.text_key and r.id <=> w.id"))
-             .groupBy("w.class", "w.id", "w.text_key").agg(F.first("r.text").alias("text")).select("class", "text"))
-    texts = stored(texts, folder, "texts")
+    texts = stored(_texts_of(rows, wanted), folder, "texts")
 
     links, roots, checks, step = None, None, 1, 0
     while not pairs.isEmpty():
@@ -196,13 +315,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
         pairs = stored(open_pairs, folder, f"pairs-{step}")
         checks *= 8
 
-    if roots is None:
-        groups = classes.select("class", F.col("class").alias("group"), F.col("least_id").alias("group_id"))
-    else:
-        rooted = (classes.select("class", "least_id").join(roots.withColumnRenamed("node", "class"), "class", "left")
-                  .select("class", "least_id", F.coalesce("root", "class").alias("group")))
-        least = rooted.groupBy("group").agg(F.min("least_id").alias("group_id"))
-        groups = rooted.select("class", "group").join(least, "group").select("class", "group", "group_id")
+    if not large.isEmpty():
+        found = _links_in_large_buckets(rows, classes, large, roots, percent, folder)
+        if found is not None:
+            found = stored(found if links is None else found.union(links), folder, "links-all")
+            roots = connected_components(found)
+
+    rooted = _rooted(classes.select("class", "least_id"), roots).withColumnRenamed("root", "group")
+    least = rooted.groupBy("group").agg(F.min("least_id").alias("group_id"))
+    groups = rooted.select("class", "group").join(least, "group").select("class", "group", "group_id")
     return (described.select("id", "text_key", "n_shingles", "class").join(groups, "class", "left")
             .select(F.col("id").alias(id_col), "text_key", "n_shingles", "group",
                     F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("group_id")).alias("group_id")))
