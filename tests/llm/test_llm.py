@@ -137,6 +137,20 @@ def test_copies_edited_separately_join_through_their_original(spark):
     assert {r.group_id for r in groups.collect()} == {0}
 
 
+def test_buckets_across_partitions_are_paired_whole(spark, scratch):
+    rows = [(bucket << 20 | n, b"%03d-%d" % (bucket, n)) for bucket in range(200) for n in range(3 + bucket % 3)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = near_duplicates._neighbours(spark.createDataFrame(rows, "key long, class binary"), scratch).collect()
+    finally:
+        spark.conf.set(setting, before)
+    small = [[c for k, c in rows if k >> 20 == bucket] for bucket in range(200) if bucket % 3 < 2]
+    assert {p for names in small for p in itertools.combinations(names, 2)} <= {(bytes(r.a), bytes(r.b)) for r in got if r.a}
+    assert {r.bucket for r in got if r.a is None} == {bucket for bucket in range(200) if bucket % 3 == 2}
+
+
 def test_text_counts_equal_brute_force(docs):
     got = quality_rules.text_quality(docs).collect()
     assert len(got) == len(ROWS) and all(0 <= r.quality <= 1 for r in got)

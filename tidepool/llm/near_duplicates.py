@@ -112,17 +112,25 @@ def _bytes_of(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def _neighbours(keys: DataFrame) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of classes from (``key``, ``class``) rows, and the ``bucket`` of each large bucket."""
-    ordered = keys.repartitionByRange("key", "class").sortWithinPartitions("key", "class")
+def _neighbours(keys: DataFrame, folder: str) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of classes from (``key``, ``class``) rows, and the ``bucket`` of each large bucket.
+
+    A bucket can lie across the border of two partitions, so the first and last
+    rows of all partitions, which come as ``bucket`` and ``a``, are paired once more.
+    """
     schema = StructType([StructField("a", BinaryType()), StructField("b", BinaryType()), StructField("bucket", LongType())])
 
+    def rows(pairs: list[tuple[bytes | None, bytes | None]], buckets: list[int | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([a for a, _ in pairs], pa.binary()), pa.array([b for _, b in pairs], pa.binary()),
+                                           pa.array(buckets, pa.int64())], names=schema.names)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_bucket, held_class = np.zeros(0, np.int64), []
+        held_bucket, held_class, edge = np.zeros(0, np.int64), [], []
         for batch in batches:
             bucket = np.concatenate([held_bucket, batch.column("key").to_numpy() >> 20])
             classes = held_class + batch.column("class").to_pylist()
             new, found = len(held_class), []
+            edge += list(zip(classes[new:], bucket[new:].tolist(), strict=True))[:SMALL_BUCKET - len(edge)]
             run_start = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1))
             place = np.arange(len(bucket)) - np.repeat(run_start, np.diff(np.append(run_start, len(bucket))))
             for lag in range(1, SMALL_BUCKET):
@@ -130,12 +138,16 @@ def _neighbours(keys: DataFrame) -> DataFrame:
                 later = np.flatnonzero((bucket[lag:] == bucket[:-lag]) & ((place[lag:] < SMALL_BUCKET) | (lag == 1))) + lag
                 found += [(classes[i - lag], classes[i]) for i in later.tolist() if i >= new]
             large = bucket[new:][place[new:] == SMALL_BUCKET].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array([min(p) for p in found] + [None] * len(large), pa.binary()),
-                                              pa.array([max(p) for p in found] + [None] * len(large), pa.binary()),
-                                              pa.array([None] * len(found) + large, pa.int64())], names=schema.names)
+            yield rows([(min(p), max(p)) for p in found] + [(None, None)] * len(large), [None] * len(found) + large)
             held_bucket, held_class = bucket[-SMALL_BUCKET:], classes[-SMALL_BUCKET:]
+        edge += zip(held_class, held_bucket.tolist(), strict=True)
+        yield rows([(c, None) for c, _ in edge], [b for _, b in edge])
 
-    return ordered.mapInArrow(link, schema).distinct()
+    ordered = keys.repartitionByRange("key", "class").sortWithinPartitions("key", "class")
+    found = stored(ordered.mapInArrow(link, schema).distinct(), folder, "neighbours")
+    edges = found.filter("a is not null and b is null").select(F.shiftleft("bucket", 20).alias("key"), F.col("a").alias("class"))
+    across = edges.repartition("key").sortWithinPartitions("key", "class").mapInArrow(link, schema)
+    return found.union(across).filter("(a is null) = (b is null)").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -289,7 +301,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
                           F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
                           F.first("keys").alias("keys")), folder, "classes")
 
-    near = stored(_neighbours(classes.select(F.explode("keys").alias("key"), "class")), folder, "neighbours")
+    near = stored(_neighbours(classes.select(F.explode("keys").alias("key"), "class"), folder), folder, "candidates")
     pairs, large = near.filter("a != b").select("a", "b"), near.filter("bucket is not null").select("bucket").distinct()
     sketch = classes.select("class", F.col("sketch"))
     pairs = (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
