@@ -29,8 +29,8 @@ def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates, which share at least 80 percent of their five-word shingles."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

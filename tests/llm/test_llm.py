@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidepool.llm import (bitplanes, language_id, mixing, near_duplicates, packing, prefix_counts, quality_rules, tokens,
                           topk_search, toxicity, warc)
 
@@ -151,6 +152,16 @@ def test_buckets_across_partitions_are_paired_whole(spark, scratch):
     assert {r.bucket for r in got if r.a is None} == {bucket for bucket in range(200) if bucket % 3 == 2}
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(400)]
+    copy = [f"c{i}" if i % 50 == 10 else w for i, w in enumerate(words)]
+    a, b = " ".join(words), " ".join(copy)
+    assert 0.80 <= len(_sets(a) & _sets(b)) / len(_sets(a) | _sets(b)) < 0.85
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame([(1, a), (2, b)], "doc_id long, text string"), "")
+    assert [r.doc_id for r in left.collect()] == [1]
+    assert all((1 - (p / 100) ** near_duplicates.ROWS) ** near_duplicates.band_count(p) <= 1e-5 for p in (80, 85, 90))
+
+
 def test_text_counts_equal_brute_force(docs):
     got = quality_rules.text_quality(docs).collect()
     assert len(got) == len(ROWS) and all(0 <= r.quality <= 1 for r in got)

@@ -16,11 +16,13 @@
    to another group, then by the full shingle sets of these.  Tasks return only
    links that join groups.
 
-Bands miss a pair at a similarity of 0.85 with a chance under 1 in 100,000.
+There are as many bands as miss a pair at the threshold with a chance under 1 in
+100,000; below a threshold of 0.73 the samples do not suffice for that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,10 +40,10 @@ from tidepool.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SAMPLES = 256
-BANDS, ROWS = 20, 5
+ROWS = 5
 SKETCH_BITS = 512
-# Estimates stray by about 0.026 at the threshold; five times that keep what may be a link.
-MARGIN = 0.13
+# Estimates stray by about 0.028 at a similarity of 0.8, less above; five times that keep what may be a link.
+MARGIN = 0.14
 SMALL_BUCKET = 4
 # Classes, and shingles, in a block of a large bucket.
 SKETCH_BLOCK, TEXT_BLOCK, BLOCK_SHINGLES = 2048, 256, 1 << 20
@@ -68,13 +70,19 @@ def odd_sketch(least: np.ndarray) -> bytes:
     return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Number of bands for a threshold of ``percent`` / 100."""
+    missed_by_one = 1 - (min(percent, 99) / 100) ** ROWS
+    return min(math.ceil(math.log(1e-5) / math.log(missed_by_one)), (SAMPLES - 1) // ROWS)
+
+
+def band_keys(least: np.ndarray, bands: int) -> np.ndarray:
     """For each band 44 bits of its signature, then 20 bits of the MinHash value that follows the band."""
-    rows = least[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
-    signature = np.arange(1, BANDS + 1, dtype=np.uint64)
+    rows = least[:bands * ROWS].reshape(bands, ROWS).astype(np.uint64)
+    signature = np.arange(1, bands + 1, dtype=np.uint64)
     for j in range(ROWS):
         signature = mix(signature * np.uint64(0x9E3779B97F4A7C15) + rows[:, j])
-    following = least[ROWS:BANDS * ROWS + 1:ROWS].astype(np.uint64)
+    following = least[ROWS:bands * ROWS + 1:ROWS].astype(np.uint64)
     return ((signature >> np.uint64(20) << np.uint64(20)) | (following >> np.uint64(12))).view(np.int64)
 
 
@@ -89,7 +97,7 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], dtype="<u8").tobytes()
 
 
-def shingle_classes(docs: DataFrame) -> DataFrame:
+def shingle_classes(docs: DataFrame, bands: int) -> DataFrame:
     """Set size, class, sketch and band keys of each document (columns ``id``, ``text_key``, ``text``)."""
     schema = StructType([docs.schema["id"], docs.schema["text_key"], StructField("n_shingles", LongType(), False),
                          StructField("class", BinaryType()), StructField("sketch", BinaryType()),
@@ -103,7 +111,7 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
                 batch.column("id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([None if m is None else odd_sketch(m) for m in least], pa.binary()),
-                pa.array([None if m is None else band_keys(m) for m in least], pa.list_(pa.int64()))], names=schema.names)
+                pa.array([None if m is None else band_keys(m, bands) for m in least], pa.list_(pa.int64()))], names=schema.names)
 
     return docs.mapInArrow(describe, schema)
 
@@ -295,7 +303,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     spark = docs.sparkSession
     folder = fresh_work_dir(spark, "near-duplicates")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    described = stored(shingle_classes(rows), folder, "documents")
+    described = stored(shingle_classes(rows, band_count(percent)), folder, "documents")
     classes = stored(described.filter("class is not null").groupBy("class")
                      .agg(F.min(F.struct("id", "text_key")).alias("member"), F.min("id").alias("least_id"),
                           F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
