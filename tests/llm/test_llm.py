@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import itertools
 import re
 import zlib
@@ -249,5 +250,18 @@ def test_web_archive_derivatives(spark):
             assert b"source-header-server: s\r\nsource-payload-digest: sha1:X\r\ntitle: A & B\r\noutlink: /next" in block
 
 
+def test_web_archive_bodies_are_unpacked():
+    # Made-up responses, stored as received: in chunks, compressed, both, and with headers that no longer hold.
+    page = b"<title>T</title><p>One two three</p><a href='/next'>four</a>"
+    def chunks(body):
+        return b"%x;x=1\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (20, body[:20], len(body) - 20, body[20:])
+    chunked, zipped = b"Transfer-Encoding: chunked\r\n", b"Content-Encoding: gzip\r\n"
+    for head, body in [(chunked, chunks(page)), (zipped, gzip.compress(page)), (zipped + chunked, chunks(gzip.compress(page))),
+                       (b"Content-Encoding: deflate\r\n", zlib.compress(page)), (zipped + chunked, page)]:
+        record = b"WARC/1.1\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\n" + head + b"\r\n" + body
+        metadata, conversion = (r["record"].partition(b"\r\n\r\n")[2] for r in warc.derived(record))
+        assert b"title: T\r\noutlink: /next" in metadata and conversion.strip() == b"T\nOne two three\nfour"
+
+
 def test_checksum_of_ids_is_that_of_zlib(spark):
     assert spark.sql("select crc32(X'01000000')").first()[0] == zlib.crc32(b"\x01\0\0\0")

@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.S | re.I)
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 SPACES = re.compile(r"[^\S\n]+")
 
 
@@ -52,6 +54,52 @@ def page_text(shown: str) -> str:
     return "\n".join(line for line in (SPACES.sub(" ", x).strip() for x in text.split("\n")) if line)
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, up to where it is cut off; a body that does not begin with a chunk stays."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, up to where it is cut off; a body that is neither stays."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(window)
+                parts.append(member.decompress(rest) + member.flush())
+                rest = member.unused_data
+                if window < 0 and not member.eof:  # without a header, only a whole stream is sure to be one
+                    return body
+        except zlib.error:
+            if not parts:
+                continue
+        return b"".join(parts)
+    return body
+
+
+def unpacked(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without the chunks and the gzip or deflate compression that its headers name.
+
+    Some archives store bodies already unpacked below the headers as received.
+    """
+    def named(header: str) -> list[str]:
+        return [x.strip().lower() for k, v in headers if k.lower() == header for x in v.split(",")]
+
+    for coding in reversed(named("content-encoding") + named("transfer-encoding")):
+        if coding == "chunked":
+            body = _joined_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """A page by the character set that its headers or its first bytes name, else as UTF-8."""
     named = CHARSET.search(content_type.encode()) or CHARSET.search(body[:1024])
@@ -85,7 +133,7 @@ def derived(record: bytes | None) -> list[dict]:
         block = block[:int(source["content-length"])]
     status, headers, body = split_head(block)
     content_type = next((v for k, v in headers if k.lower() == "content-type"), "")
-    page = decoded(body, content_type)
+    page = decoded(unpacked(body, headers), content_type)
     title, shown = TITLE.search(page), HIDDEN.sub(" ", page)
     links = [html.unescape(next(filter(None, m.groups()), "")) for m in LINK.finditer(shown)]
     values = [("source-status", status), *((f"source-header-{k.lower()}", v) for k, v in headers),
