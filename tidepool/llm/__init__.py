@@ -11,6 +11,9 @@ Every module holds one operator and the query that applies it to a table folder:
 * ``near_duplicates``  - MinHash candidates, checked by odd sketches and full shingle sets
 * ``packing``          - packs token ids into fixed-length sequences
 * ``bitplanes``        - token ids in bit-plane-shuffled, compressed chunks
+* ``filter_audit``     - what every order of a set of filters removes, from one pass over the corpus
+* ``set_join``         - groups by exact shingle similarity, from signatures that miss no pair
+* ``phrases``          - frequent phrases and how strongly their words belong together
 * ``warc``             - metadata and plain-text records derived from web-archive responses
 
 Vocabulary files of public tokenizers are read on the executors from the folder

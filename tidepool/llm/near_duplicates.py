@@ -92,7 +92,7 @@ def similarity(differing_bits: Column) -> Column:
     return 1 + SKETCH_BITS / 2 * F.log(1 - 2 * share) / (2 * SAMPLES)
 
 
-def _fingerprint(shingles: np.ndarray) -> bytes:
+def set_fingerprint(shingles: np.ndarray) -> bytes:
     """128 bits that are equal for equal sets."""
     return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], dtype="<u8").tobytes()
 
@@ -105,18 +105,18 @@ def shingle_classes(docs: DataFrame, bands: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1 << 20):
-            sets = shingle_sets(_bytes_of(batch, "text"), SHINGLE_WORDS)
+            sets = shingle_sets(bytes_of(batch, "text"), SHINGLE_WORDS)
             least = [min_hashes(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([set_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([None if m is None else odd_sketch(m) for m in least], pa.binary()),
                 pa.array([None if m is None else band_keys(m, bands) for m in least], pa.list_(pa.int64()))], names=schema.names)
 
     return docs.mapInArrow(describe, schema)
 
 
-def _bytes_of(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes]:
+def bytes_of(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
@@ -158,7 +158,7 @@ def _neighbours(keys: DataFrame, folder: str) -> DataFrame:
     return found.union(across).filter("(a is null) = (b is null)").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the similarity."""
     first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
@@ -168,8 +168,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text_a", max_bytes=1 << 20):
             linked = []
-            for x, y in zip(shingle_sets(_bytes_of(batch, "text_a"), SHINGLE_WORDS),
-                            shingle_sets(_bytes_of(batch, "text_b"), SHINGLE_WORDS), strict=True):
+            for x, y in zip(shingle_sets(bytes_of(batch, "text_a"), SHINGLE_WORDS),
+                            shingle_sets(bytes_of(batch, "text_b"), SHINGLE_WORDS), strict=True):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
@@ -178,7 +178,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(compare, schema).filter("linked").select("a", "b")
 
 
-def _rooted(classes: DataFrame, roots: DataFrame | None) -> DataFrame:
+def with_roots(classes: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``classes`` with the ``root`` of each class; one without links is its own."""
     if roots is None:
         return classes.withColumn("root", F.col("class"))
@@ -186,7 +186,7 @@ def _rooted(classes: DataFrame, roots: DataFrame | None) -> DataFrame:
     return classes.join(named, "class", "left").withColumn("root", F.coalesce("linked_root", "class")).drop("linked_root")
 
 
-def _blocks(members: DataFrame, sizes: DataFrame, block: int) -> GroupedData:
+def member_blocks(members: DataFrame, sizes: DataFrame, block: int) -> GroupedData:
     """The members of each bucket in groups of two blocks, so that each two members with different roots meet.
 
     Members outside the bucket's largest component (``first``) meet all members;
@@ -205,7 +205,7 @@ def _blocks(members: DataFrame, sizes: DataFrame, block: int) -> GroupedData:
     return first.unionByName(second).drop("main", "high", "wide").groupBy("bucket", "x", "y")
 
 
-def _bucket_sizes(members: DataFrame) -> DataFrame:
+def bucket_sizes(members: DataFrame) -> DataFrame:
     """Members and shingles of each bucket with several roots, in all and outside its largest component ``main``."""
     parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     return (parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"),
@@ -240,12 +240,12 @@ def _maybe_linked(members: GroupedData, percent: int) -> DataFrame:
     return members.applyInArrow(search, "bucket long, class binary").distinct()
 
 
-def _joining_links(members: GroupedData, percent: int) -> DataFrame:
+def joining_links(members: GroupedData, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between members with different roots, by their full shingle sets; no more than join them."""
     def search(table: pa.Table) -> pa.Table:
         first, second, roots = _sides(table)
         names, links = table.column("class").to_pylist(), []
-        sets = shingle_sets(_bytes_of(table, "text"), SHINGLE_WORDS)
+        sets = shingle_sets(bytes_of(table, "text"), SHINGLE_WORDS)
         sizes = np.array([len(s) for s in sets])
         values, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in second)]), return_inverse=True)
         starts = np.cumsum(sizes[second]) - sizes[second]
@@ -264,7 +264,7 @@ def _joining_links(members: GroupedData, percent: int) -> DataFrame:
     return members.applyInArrow(search, "a binary, b binary")
 
 
-def _texts_of(rows: DataFrame, classes: DataFrame) -> DataFrame:
+def texts_of_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """``class`` and the text of its member."""
     wanted = classes.select("class", F.col("member.id").alias("id"), F.col("member.text_key").alias("text_key"))
     return (rows.alias("r").join(wanted.alias("w"), F.expr("r.text_key = w.text_key and r.id <=> w.id"))
@@ -276,18 +276,18 @@ def _links_in_large_buckets(rows: DataFrame, classes: DataFrame, large: DataFram
     """Links between classes with different roots that share a large bucket, enough to join all that have one."""
     keys = classes.select("class", "n_shingles", F.explode("keys").alias("key"))
     members = keys.withColumn("bucket", F.shiftright("key", 20)).drop("key").join(large, "bucket")
-    members = stored(_rooted(members, roots), folder, "large-members")
-    sizes = stored(_bucket_sizes(members), folder, "large-sizes")
+    members = stored(with_roots(members, roots), folder, "large-members")
+    sizes = stored(bucket_sizes(members), folder, "large-sizes")
     if sizes.isEmpty():
         return None
     sketched = members.join(classes.select("class", "sketch"), "class")
-    near = stored(_maybe_linked(_blocks(sketched, sizes, SKETCH_BLOCK), percent), folder, "near-members")
+    near = stored(_maybe_linked(member_blocks(sketched, sizes, SKETCH_BLOCK), percent), folder, "near-members")
     if near.isEmpty():
         return None
-    texts = stored(_texts_of(rows, classes.join(near.select("class").distinct(), "class")), folder, "near-texts")
+    texts = stored(texts_of_classes(rows, classes.join(near.select("class").distinct(), "class")), folder, "near-texts")
     members = stored(members.join(near, ["bucket", "class"]), folder, "open-members")
-    sizes = stored(_bucket_sizes(members), folder, "open-sizes")
-    return _joining_links(_blocks(members.join(texts, "class"), sizes, TEXT_BLOCK), percent)
+    sizes = stored(bucket_sizes(members), folder, "open-sizes")
+    return joining_links(member_blocks(members.join(texts, "class"), sizes, TEXT_BLOCK), percent)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -318,7 +318,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
     pairs = stored(pairs, folder, "pairs-0")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    texts = stored(_texts_of(rows, wanted), folder, "texts")
+    texts = stored(texts_of_classes(rows, wanted), folder, "texts")
 
     links, roots, checks, step = None, None, 1, 0
     while not pairs.isEmpty():
@@ -326,7 +326,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
         # Prefer clearly similar pairs, then the least partner: the links then form shallow trees.
         order = Window.partitionBy("b").orderBy(F.col("alike") < percent / 100 + 0.03, "a")
         ranked = stored(pairs.withColumn("turn", F.row_number().over(order)), folder, f"ranked-{step}")
-        found = _confirmed(ranked.filter(F.col("turn") <= checks), texts, percent)
+        found = confirmed_links(ranked.filter(F.col("turn") <= checks), texts, percent)
         found = stored(found if links is None else found.union(links), folder, f"links-{step}")
         links, roots = found, connected_components(found)
         root_a, root_b = roots.toDF("a", "root_a"), roots.toDF("b", "root_b")
@@ -341,7 +341,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, id_col: str = "doc
             found = stored(found if links is None else found.union(links), folder, "links-all")
             roots = connected_components(found)
 
-    rooted = _rooted(classes.select("class", "least_id"), roots).withColumnRenamed("root", "group")
+    rooted = with_roots(classes.select("class", "least_id"), roots).withColumnRenamed("root", "group")
     least = rooted.groupBy("group").agg(F.min("least_id").alias("group_id"))
     groups = rooted.select("class", "group").join(least, "group").select("class", "group", "group_id")
     return (described.select("id", "text_key", "n_shingles", "class").join(groups, "class", "left")
