@@ -10,7 +10,7 @@ counted side by side, in far fewer passes than one for each length.
 
 What is frequent so far travels to the tasks as a Bloom filter of a fixed size.
 Bits are only ever added, so a phrase is due in a shard if the present filter has
-both its parts and the one from a full circle ago did not: no list of pending
+all its parts and the one from a full circle ago did not: no list of pending
 phrases is needed.  A false hit, or a clash of two phrases' hashes, only has a
 phrase counted for nothing, as one last circle counts the frequent phrases by
 their words.
@@ -35,7 +35,7 @@ from tidepool.llm.word_hashes import SHINGLE_BASE, mix
 from tidepool.sources.tables import read_table
 
 LONGEST = 5
-SHARDS = 3
+SHARDS = 2
 FILTER_BITS = 1 << 27
 HELD = 1 << 21
 # Marks the end of a piece; no UTF-8 text has this byte.
@@ -59,19 +59,14 @@ def words_and_breaks(texts: list[bytes]) -> list[bytes]:
     return (b" ".join(t + b"\n" for t in texts).translate(PREPARE).replace(BREAK, b" \xff ")).split()
 
 
-def phrase_hashes(words: np.ndarray, seed: int) -> list[np.ndarray]:
-    """For each length up to ``LONGEST``, the hash of the phrase that begins at each word, 0 where a piece ends before.
+def first_hashes(words: np.ndarray, seed: int) -> np.ndarray:
+    """The hash of each word as a phrase of one word, 0 for the end of a piece.  The lowest three bits of a phrase's hash hold its length."""
+    return np.where(words != 0, mix(np.uint64(seed) + words) & ~LENGTH | np.uint64(1), np.uint64(0))
 
-    The lowest three bits hold the length.
-    """
-    out, rolled = [], np.full(len(words), seed, dtype=np.uint64)
-    whole = np.ones(len(words), dtype=bool)
-    for n in range(1, LONGEST + 1):
-        following = np.concatenate([words[n - 1:], np.zeros(min(n - 1, len(words)), np.uint64)])
-        whole = whole & (following != 0)
-        rolled = mix(rolled * SHINGLE_BASE + following)
-        out.append(np.where(whole, rolled & ~LENGTH | np.uint64(n), np.uint64(0)))
-    return out
+
+def longer_hashes(hashes: np.ndarray, following: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of phrases of ``length`` words from those of their first part and the word after it."""
+    return mix(hashes * SHINGLE_BASE + following) & ~LENGTH | np.uint64(length)
 
 
 class PhraseFilter:
@@ -131,17 +126,23 @@ def _count_due(shard: DataFrame, first: bool, frequent: bytes, complete: bytes,
             for group, texts in _by_group(batch):
                 words = words_and_breaks(texts)
                 values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                phrases = phrase_hashes(values, hashes[group.encode()])
+                phrases = first_hashes(values, hashes[group.encode()])
                 if first:
-                    held.append(phrases[0][phrases[0] != 0])
-                for shorter, longer in zip(phrases, phrases[1:], strict=False):
-                    at = np.flatnonzero(longer)
-                    for bits, wanted in ((now, True), (before, False)):
-                        both = bits.has(shorter[at])
-                        both[both] = bits.has(shorter[at[both] + 1])
-                        at = at[both == wanted]
-                    held.append(longer[at])
-                n += sum(map(len, held[-LONGEST:]))
+                    held.append(phrases[phrases != 0])
+                    n += len(held[-1])
+                # Where a frequent phrase begins, its hash, and whether it was frequent a full circle ago.
+                at = np.flatnonzero(now.has(phrases))
+                phrases = phrases[at]
+                old = before.has(phrases)
+                for length in range(2, LONGEST + 1):
+                    both = np.flatnonzero(np.diff(at) == 1)
+                    at, old = at[both], old[both] & old[both + 1]
+                    phrases = longer_hashes(phrases[both], values[at + length - 1], length)
+                    held.append(phrases[~old])
+                    n += len(held[-1])
+                    frequent = now.has(phrases)
+                    at, phrases = at[frequent], phrases[frequent]
+                    old = old[frequent] & before.has(phrases)
                 if n > HELD:
                     yield flush()
                     held, n = [], 0
@@ -162,14 +163,21 @@ def _count_named(texts: DataFrame, frequent: bytes, size: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, hashes = PhraseFilter(sent.value, size), WordHashes()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=16 << 20):
             for group, own in _by_group(batch):
                 words = words_and_breaks(own)
                 values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
                 names, counts = [None], [int(np.count_nonzero(values))]
-                for n, phrases in enumerate(phrase_hashes(values, hashes[group.encode()]), 1):
-                    at = np.flatnonzero(wanted.has(phrases))
-                    _, place, times = np.unique(phrases[at], return_index=True, return_counts=True)
+                phrases = first_hashes(values, hashes[group.encode()])
+                at = np.arange(len(phrases))
+                for n in range(1, LONGEST + 1):
+                    if n > 1:
+                        both = np.flatnonzero(np.diff(at) == 1)
+                        at = at[both]
+                        phrases = longer_hashes(phrases[both], values[at + n - 1], n)
+                    frequent = wanted.has(phrases)
+                    at, phrases = at[frequent], phrases[frequent]
+                    _, place, times = np.unique(phrases, return_index=True, return_counts=True)
                     names += [b" ".join(words[i:i + n]).decode() for i in at[place].tolist()]
                     counts += times.tolist()
                 yield pa.RecordBatch.from_arrays([pa.array([group] * len(names), pa.string()), pa.array(names, pa.string()),
