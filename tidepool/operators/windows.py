@@ -9,7 +9,7 @@ a stream, kept as one state row per key and window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,15 @@ def tumbling_agg(df: DataFrame, keys: Sequence[str], ts: Column, size: str, aggs
     return window_agg(df, keys, ts, size, None, aggs, watermark)
 
 
-def sliding_agg(df: DataFrame, keys: Sequence[str], ts: Column, length: str, slide: str,
-                aggs: Sequence[Column], watermark: str | None = None) -> DataFrame:
-    return window_agg(df, keys, ts, length, slide, aggs, watermark)
+def apply_to_windows(df: DataFrame, keys: Sequence[str], ts: Column, size: str, order: Sequence[str], value: str,
+                     rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Let callers' own rules see all rows of a window together.
+
+    Each rule gets a key's rows of one window as an array of structs, with the ``order``
+    columns and ``value``, sorted by ``order``, and its result is a column under the rule's
+    name.  Rules are column expressions, so they run inside the JVM.  One array holds one
+    key's rows of one window; choose ``size`` so that these fit a task.
+    """
+    rows = F.array_sort(F.collect_list(F.struct(*order, F.col(value).alias("value")))).alias("_rows")
+    out = tumbling_agg(df, keys, ts, size, [rows])
+    return out.select(*keys, "window_start", "window_end", *[rule(F.col("_rows")).alias(name) for name, rule in rules.items()])

@@ -15,6 +15,7 @@ from tidepool.functions.common import once_per
 from tidepool.functions.text import is_digits
 from tidepool.operators.aggregates import count_by_value, group_values
 from tidepool.operators.lateness import arrival_watermark
+from tidepool.operators.ordered import Ordered, ordered_slices
 from tidepool.operators.patterns import adjacent_pairs
 from tidepool.operators.ranking import top_n_per_group
 from tidepool.sources.tables import read_table
@@ -61,6 +62,29 @@ def login_fail_pairs(spark: SparkSession, data_dir: str, within_s: int = 10) ->
                         F.col(SEQ).alias("second_seq"))
 
 
+def takeover_suspects(attempts: DataFrame, within_s: int = 10, min_fails: int = 2) -> DataFrame:
+    """Successes that follow at least ``min_fails`` failures in a row, each less than ``within_s`` seconds after the one before.
+
+    An attempt goes on with the run of its predecessor if that failed shortly before.
+    Numbering the runs is a running count over slices, so a user under a long attack is
+    spread over tasks, and a run becomes one row by plain aggregates.
+    """
+    ordered = ordered_slices(attempts, [USER], [SEC, SEQ], SEC, dedupe=True, ticks=1).with_neighbours([SEC, "event_type"], "_prev")
+    goes_on = (F.col("_prev.event_type") == "fail") & (F.col(SEC) - F.col(f"_prev.{SEC}") < within_s)
+    begins = (~F.coalesce(goes_on, F.lit(False))).cast("int")
+    runs = Ordered(ordered.df.withColumn("_begins", begins), ordered.keys, ordered.order).with_running("_run", F.col("_begins"), "sum").result()
+    success = F.max(F.when(F.col("event_type") == "success", F.struct(SEQ, "ip"))).alias("success")
+    return (runs.groupBy(USER, "_run").agg(success, F.min_by(SEQ, F.struct(SEC, SEQ)).alias("first_fail_seq"),
+                                           F.count_if(F.col("event_type") == "fail").alias("fails"))
+            .where(F.col("success").isNotNull() & (F.col("fails") >= min_fails))
+            .select(USER, F.col(f"success.{SEQ}").alias("success_seq"), "success.ip", "first_fail_seq", "fails"))
+
+
+def login_takeover_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts probably broken into: a success straight after a rapid run of failures."""
+    return takeover_suspects(usable_attempts(_logins(spark, data_dir)))
+
+
 def top_fail_pair_users_daily(spark: SparkSession, data_dir: str, within_s: int = 10, n: int = 5) -> DataFrame:
     """Per UTC day, the users with the most rapid failed-login pairs."""
     pairs = fail_pairs(usable_attempts(_logins(spark, data_dir)), within_s)

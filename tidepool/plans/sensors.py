@@ -8,7 +8,7 @@ run on ``operators.ordered`` so the hot sensor is processed in parallel slices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.common import exact_mean, exact_sum, once_per
@@ -17,7 +17,7 @@ from tidepool.operators.aggregates import bucketed_max_sum, int_mean_by_key
 from tidepool.operators.joins import inner_join, latest_version, lookup
 from tidepool.operators.lateness import arrival_watermark
 from tidepool.operators.ranking import top_n_per_group
-from tidepool.operators.windows import tumbling_agg
+from tidepool.operators.windows import apply_to_windows, tumbling_agg
 from tidepool.sources.tables import read_table
 
 KEY, TS, SEQ, TEMP = "sensor_id", "event_ms", "seq", "temperature"
@@ -245,6 +245,45 @@ def sensor_registry_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_join(readings, reg, KEY).select(SEQ, KEY, TEMP, "site", "model", "updated_ms")
 
 
+def clean_id(name: str) -> Column:
+    """A sensor id without surrounding spaces and with A-Z as a-z."""
+    return F.translate(F.btrim(F.col(name), F.lit(" ")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def inventory(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every cleaned sensor id as "active", "silent" (registered only) or "unregistered" (reporting only).
+
+    Both tables are reduced to one row for each spelling before ids are cleaned and the tables meet.
+    """
+    spelled = readings.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count("*").alias("n"), F.max(TS).alias("last"))
+    reporting = spelled.groupBy(clean_id(KEY).alias("sensor")).agg(F.sum("n").alias("readings"), F.count("*").alias("spellings"), F.max("last").alias("last_ms"))
+    known = registry.where(F.col(KEY).isNotNull()).select(clean_id(KEY).alias("sensor")).distinct().withColumn("registered", F.lit(True))
+    status = F.when(F.col("readings").isNull(), "silent").when(F.col("registered"), "active").otherwise("unregistered")
+    return (reporting.join(known, "sensor", "full")
+            .select("sensor", status.alias("status"), F.coalesce("readings", F.lit(0)).alias("readings"), F.coalesce("spellings", F.lit(0)).alias("spellings"), "last_ms"))
+
+
+def sensor_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors that are silent, and reporting sensors that nobody registered."""
+    return inventory(_once(spark, data_dir, KEY, TS), read_table(spark, data_dir, "sensor_registry"))
+
+
+# -- rules over whole windows ------------------------------------------------------
+
+def largest_drop(rows: Column) -> Column:
+    """The greatest fall from an earlier to a later ``value`` of a window's rows, 0 if there is none."""
+    start = F.struct(F.lit(None).cast("double").alias("high"), F.lit(0.0).alias("drop"))
+    return F.aggregate(rows, start, lambda a, r: F.struct(F.greatest(a["high"], r["value"]).alias("high"),
+                                                          F.greatest(a["drop"], a["high"] - r["value"]).alias("drop")))["drop"]
+
+
+def window_temperature_drops(spark: SparkSession, data_dir: str, size: str = "10 seconds") -> DataFrame:
+    """The largest fall of each sensor's temperature within each window."""
+    out = apply_to_windows(_usable(spark, data_dir), [KEY], F.timestamp_millis(TS), size, [TS, SEQ], TEMP,
+                           {"readings": lambda rows: F.size(rows).cast("long"), "largest_drop": largest_drop})
+    return out.select(KEY, "window_start", "readings", "largest_drop")
+
+
 # -- gates -------------------------------------------------------------------------
 
 def _gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,3 +513,11 @@ SELECT sensor_id, count(*) AS records, count(*) FILTER (WHERE is_late) AS late,
        count(*) FILTER (WHERE is_late) / count(*) AS late_share
 FROM l GROUP BY sensor_id
 """
+SENSOR_INVENTORY_CHECK_SQL = """
+WITH c AS (SELECT DISTINCT seq, sensor_id, event_ms FROM readings WHERE sensor_id IS NOT NULL),
+     r AS (SELECT lower(trim(sensor_id, ' ')) AS sensor, count(*) AS readings, count(DISTINCT sensor_id) AS spellings, max(event_ms) AS last_ms FROM c GROUP BY 1),
+     k AS (SELECT DISTINCT lower(trim(sensor_id, ' ')) AS known FROM sensor_registry)
+SELECT coalesce(sensor, known) AS sensor, CASE WHEN sensor IS NULL THEN 'silent' WHEN known IS NULL THEN 'unregistered' ELSE 'active' END AS status,
+       coalesce(readings, 0) AS readings, coalesce(spellings, 0) AS spellings, last_ms
+FROM r FULL JOIN k ON sensor = known
+"""
