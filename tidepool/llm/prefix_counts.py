@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tidepool.llm.batches import text_slices, texts_of
 from tidepool.llm.tokens import Cache, tokenizer_path
+from tidepool.llm.worker import kept
 from tidepool.sources.tables import read_table
 
 SPACE = "▁"  # SentencePiece's sign for a space
@@ -98,13 +99,8 @@ class PrefixCounter:
         return offsets, counts
 
 
-_COUNTERS: dict[str, PrefixCounter] = {}
-
-
 def _counter(path: str) -> PrefixCounter:
-    if path not in _COUNTERS:
-        _COUNTERS[path] = PrefixCounter(path)
-    return _COUNTERS[path]
+    return kept("prefix counts", path, lambda: PrefixCounter(path))
 
 
 def prefix_token_counts(docs: DataFrame, model: str = "piece_bpe_32k.model", folder: str | None = None,

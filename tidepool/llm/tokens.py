@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
+from tidepool.llm.worker import kept
+
 CUTS = re.compile(r"\s*[^\W_]++(?=[.,])|\s*\S+|\s+")
 # White space to Python's ``re`` but not to the tokenizers' patterns.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -97,11 +99,6 @@ class IdEncoder:
         return out
 
 
-_ENCODERS: dict[str, IdEncoder] = {}
-
-
 def id_encoder(path: str) -> IdEncoder:
     """One encoder a Python worker, kept between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = IdEncoder(path)
-    return _ENCODERS[path]
+    return kept("token ids", path, lambda: IdEncoder(path))

@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tidepool.llm.batches import text_slices, texts_of, with_row
 from tidepool.llm.tokens import Cache
 from tidepool.llm.word_hashes import word_hashes
+from tidepool.llm.worker import kept
 from tidepool.sources.tables import read_table
 
 # Signs and the letters that they stand in for.
@@ -139,15 +140,12 @@ class Restorer:
         return "".join([*parts, text[at:]])
 
 
-_RESTORERS: dict[int, tuple[Broadcast, Restorer]] = {}
-
-
 def _restorer(counts: Broadcast) -> Restorer:
-    """One restorer a Python worker for a model, kept between tasks."""
-    if id(counts) not in _RESTORERS:
-        _RESTORERS.clear()
-        _RESTORERS[id(counts)] = counts, Restorer(counts.value)
-    return _RESTORERS[id(counts)][1]
+    """One restorer a Python worker, kept between tasks until there is another model."""
+    model = kept("toxicity", "model", dict)
+    if model.get("counts") is not counts:
+        model.update(counts=counts, restorer=Restorer(counts.value))
+    return model["restorer"]
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
