@@ -161,8 +161,10 @@ def ingest_clicks(lines: DataFrame, target_dir: str) -> tuple[str, str]:
 def ad_clicks_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Validate click lines into a typed table; returns the clicks table read back."""
     target_dir = target_dir or fresh_work_dir(spark, "ad_clicks_ingest")
-    clicks_dir, _ = ingest_clicks(read_table(spark, data_dir, "ad_log"), target_dir)
-    return (spark.read.option("basePath", clicks_dir).parquet(clicks_dir)
+    lines = read_table(spark, data_dir, "ad_log")
+    ingest_clicks(lines, target_dir)
+    # With its schema, the table can be read even if no line was valid.
+    return (spark.read.schema(classify_clicks(lines).schema).parquet(target_dir).where("outcome = 'valid'")
             .select("click_time", "province", "city", "user_num", "ad"))
 
 

@@ -19,13 +19,11 @@ from tidepool.config import fresh_work_dir
 from tidepool.functions.common import exact_mean, exact_sum
 from tidepool.functions.text import WHITESPACE, split_exact
 from tidepool.operators.windows import tumbling_agg
-from tidepool.sources.tables import stream_table, table_schema
+from tidepool.plans.messages import END_MARKER, until_marker
+from tidepool.sources.tables import read_folder, read_table, stream_table, table_schema
 from tidepool.streaming import words
 from tidepool.streaming.ingest import ingest_with_quarantine
-from tidepool.streaming.runner import batch_folder_sink, drain
-
-END_MARKER = "==END=="
-
+from tidepool.streaming.runner import batch_folder_sink, drain, read_batches
 
 def _messages(spark: SparkSession, data_dir: str, topics=None, max_files: int | None = None) -> DataFrame:
     return words.message_stream(spark, data_dir, table_schema(spark, data_dir, "messages"), topics,
@@ -120,20 +118,17 @@ def run_until_stop(writer, stop_requested: Callable[[], bool], poll_s: float = 1
 
 def receiver_word_count(spark: SparkSession, data_dir: str, target_dir: str | None = None,
                         marker: str = END_MARKER) -> DataFrame:
-    """Per-feed receiver that closes at the end marker, then 3-second word counts.
+    """Word counts per 3 seconds of each feed's lines before its end marker.
 
-    Two chained restartable queries: the receiver appends kept lines to a
-    folder (file sink), the counter streams that folder.
+    The receiver stores every line as it comes, since a marker can arrive after lines that
+    follow it.  What counts is then the stored feed below its first marker.
     """
     target_dir = target_dir or fresh_work_dir(spark, "receiver_word_count")
-    recs = _messages(spark, data_dir)
-    kept = words.receive_until_marker(recs, marker)
-    drain(kept.writeStream.format("parquet").option("path", f"{target_dir}/received")
-          .option("checkpointLocation", f"{target_dir}/_checkpoint_received").outputMode("append"))
-    received = spark.readStream.schema(recs.schema).parquet(f"{target_dir}/received")
-    counts = words.windowed_word_counts(received, "3 seconds")
-    words.run_to_batches(counts, f"{target_dir}/counts", "update")
-    return words.window_counts_result(spark, f"{target_dir}/counts")
+    drain(_messages(spark, data_dir).writeStream.option("checkpointLocation", f"{target_dir}/_checkpoint_received")
+          .foreachBatch(batch_folder_sink(f"{target_dir}/received")))
+    received = read_batches(spark, f"{target_dir}/received").drop("batch_id")
+    kept = until_marker(received, ["topic", "partition"], "offset", "value", marker)
+    return words.windowed_word_counts(kept, "3 seconds").select("window_start", "window_end", "word", "count")
 
 
 # -- sensor streams -----------------------------------------------------------------
@@ -157,7 +152,8 @@ def readings_ingest(spark: SparkSession, data_dir: str, target_dir: str | None =
     clean_dir, _ = ingest_with_quarantine(spark, data_dir, "readings", table_schema(spark, data_dir, "readings"),
                                           target_dir, valid, typed, ["seq"], ["event_date"],
                                           max_files_per_trigger=max_files)
-    return spark.read.parquet(clean_dir).select("seq", "sensor_id", "event_time", "temperature", "arrived_at")
+    written = typed(read_table(spark, data_dir, "readings")).schema
+    return read_folder(spark, clean_dir, written).select("seq", "sensor_id", "event_time", "temperature", "arrived_at")
 
 
 def resumable_sensor_counts(spark: SparkSession, data_dir: str, target_dir: str | None = None,

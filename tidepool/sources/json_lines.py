@@ -21,7 +21,9 @@ def parse_objects(lines: DataFrame, line: str, fields: dict[str, str]) -> DataFr
     Blank lines are dropped.  ``_is_object`` is false for lines that are not a
     single JSON object (truncated, arrays, bare values): the quarantine.
     """
-    text = F.trim(F.col(line))
+    # An object may name a field twice; the last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.btrim(F.col(line), F.lit(" \t\r\n"))
     # The parser ignores what follows a value.  Inside an array and inside an object any such rest is an error,
     # or a second element.
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

@@ -22,6 +22,11 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return read_table(spark, data_dir, name).schema
 
 
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows below ``path``; none if nothing was ever written there."""
+    return spark.read.schema(schema).parquet(path) if is_folder(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a table as a file stream with a fixed schema.
@@ -35,12 +40,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
