@@ -88,3 +88,15 @@ def test_largest_drop_within_a_window(spark, scratch, sf0001):
     readings = {r["seq"]: r for r in pq.read_table(f"{sf0001}/readings.parquet").to_pylist()}
     usable = [r for r in readings.values() if None not in (r["sensor_id"], r["event_ms"], r["temperature"])]
     assert sensors.window_temperature_drops(spark, sf0001).groupBy().sum("readings").first()[0] == len(usable)
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0001"])
+def test_minute_series_equals_its_sql(spark, request, data):
+    folder = request.getfixturevalue(data)
+    assert_same(sensors.sensor_minute_series(spark, folder), duck(folder), sensors.SENSOR_MINUTE_SERIES_SQL, ["sensor_id", "minute", "temperature", "age_ms"])
+
+
+def test_a_series_ends_an_hour_after_the_last_reading(spark):
+    rows = [(1, "a", 60_000, 1.0), (2, "a", 60_000, 2.0), (3, "a", 130_000, 3.0)]
+    got = [(r.temperature, r.age_ms) for r in sensors.even_series(spark.createDataFrame(rows, "seq long, sensor_id string, event_ms long, temperature double")).orderBy("minute").collect()]
+    assert got == [(2.0, 0), (2.0, 60_000), *((3.0, 50_000 + 60_000 * i) for i in range(60))]

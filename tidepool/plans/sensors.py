@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.config import fresh_work_dir
 from tidepool.functions.common import exact_mean, exact_sum, once_per
 from tidepool.operators import alerts
 from tidepool.operators.aggregates import bucketed_max_sum, int_mean_by_key
 from tidepool.operators.joins import inner_join, latest_version, lookup
 from tidepool.operators.lateness import arrival_watermark
+from tidepool.operators.ordered import ordered_slices
 from tidepool.operators.ranking import top_n_per_group
 from tidepool.operators.windows import apply_to_windows, tumbling_agg
 from tidepool.sources.tables import read_table
@@ -142,17 +144,26 @@ def readings_above_threshold(spark: SparkSession, data_dir: str, threshold: floa
     return _once(spark, data_dir, KEY, TS, TEMP).where(F.col(TEMP) > F.lit(threshold))
 
 
-def cold_alarms(usable: DataFrame, below: float = 32.0) -> tuple[DataFrame, DataFrame]:
-    """Side output: (main, alarms).  Every reading stays on the main output;
-    readings strictly below ``below`` also produce an alarm message."""
-    alarms = (usable.where(F.col(TEMP) < F.lit(below))
-              .select(SEQ, KEY, TEMP, F.concat(F.lit("Freezing_Alarm_for"), F.col(KEY)).alias("message")))
-    return usable, alarms
+def passed_through(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """Write every reading unchanged to ``target_dir``/readings, copies once, and return what was written.
 
+    A job's side output is derived from this main output, so that the two belong together.
+    """
+    once_per(_readings(spark, data_dir), [SEQ]).write.parquet(f"{target_dir}/readings")
+    return spark.read.parquet(f"{target_dir}/readings")
+
+
+def cold_alarms(readings: DataFrame, below: float = 32.0) -> DataFrame:
+    """An alarm message for each usable reading strictly below ``below``."""
+    return (usable_readings(readings).where(F.col(TEMP) < F.lit(below))
+            .select(SEQ, KEY, TEMP, F.concat(F.lit("Freezing_Alarm_for"), F.col(KEY)).alias("message")))
 
-def cold_reading_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alarm side output of the freezing check."""
-    return cold_alarms(_usable(spark, data_dir))[1]
+
+def cold_reading_alarms(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Pass all readings on to ``target_dir``/readings and freezing alarms to ``target_dir``/alarms, which is returned."""
+    target_dir = target_dir or fresh_work_dir(spark, "cold_reading_alarms")
+    cold_alarms(passed_through(spark, data_dir, target_dir)).write.parquet(f"{target_dir}/alarms")
+    return spark.read.parquet(f"{target_dir}/alarms")
 
 
 # -- ordered per-sensor state ------------------------------------------------
@@ -205,8 +216,10 @@ def first_readings(usable: DataFrame) -> DataFrame:
                     F.col("_f")[TEMP].alias("first_temperature"), "readings"))
 
 
-def first_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_readings(_usable(spark, data_dir))
+def first_reading_per_sensor(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Each sensor's first reading; all readings are passed on to ``target_dir``/readings."""
+    target_dir = target_dir or fresh_work_dir(spark, "first_reading_per_sensor")
+    return first_readings(usable_readings(passed_through(spark, data_dir, target_dir)))
 
 
 def sensor_activity_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 3_600_000) -> DataFrame:
@@ -268,6 +281,27 @@ def sensor_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(_once(spark, data_dir, KEY, TS), read_table(spark, data_dir, "sensor_registry"))
 
 
+# -- even series ---------------------------------------------------------------------
+
+def even_series(readings: DataFrame, step_ms: int = 60_000, ttl_ms: int = 3_600_000) -> DataFrame:
+    """Each sensor's last known temperature at every multiple of ``step_ms``, as long as it is at most ``ttl_ms`` old.
+
+    A reading stands for the steps from its own time until just before the sensor's next
+    reading, so only that neighbour is needed, and a reading gives no more steps than fit its lifetime.
+    """
+    o = ordered_slices(readings, [KEY], [TS, SEQ], TS, dedupe=True).with_neighbours([TS], "_prev", "_next")
+    first = F.expr(f"{TS} + pmod(-{TS}, {step_ms}L)")
+    last = F.least(F.col(TS) + ttl_ms, F.col(f"_next.{TS}") - 1)
+    steps = o.result().withColumn("_first", first).withColumn("_last", last).where("_first <= _last")
+    return (steps.select(KEY, TEMP, TS, F.explode(F.sequence("_first", "_last", F.lit(step_ms).cast("long"))).alias("_at"))
+            .select(KEY, F.timestamp_millis("_at").alias("minute"), TEMP, (F.col("_at") - F.col(TS)).alias("age_ms")))
+
+
+def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Irregular readings as one temperature for each sensor and full minute; a silent sensor's series ends after an hour."""
+    return even_series(_usable_copies(spark, data_dir))
+
+
 # -- rules over whole windows ------------------------------------------------------
 
 def largest_drop(rows: Column) -> Column:
@@ -521,3 +555,10 @@ SELECT coalesce(sensor, known) AS sensor, CASE WHEN sensor IS NULL THEN 'silent'
        coalesce(readings, 0) AS readings, coalesce(spellings, 0) AS spellings, last_ms
 FROM r FULL JOIN k ON sensor = known
 """
+SENSOR_MINUTE_SERIES_SQL = """
+WITH u AS (SELECT DISTINCT seq, sensor_id, event_ms, temperature FROM readings WHERE sensor_id IS NOT NULL AND event_ms IS NOT NULL AND temperature IS NOT NULL),
+     m AS (SELECT DISTINCT sensor_id, (event_ms + 59999) // 60000 + k AS minute FROM u, range(61) r(k)),
+     a AS (SELECT m.sensor_id, minute, max({'ms': event_ms, 'seq': seq, 't': temperature}) AS last
+           FROM m JOIN u ON u.sensor_id = m.sensor_id AND event_ms <= minute * 60000 AND event_ms >= minute * 60000 - 3600000 GROUP BY ALL)
+SELECT sensor_id, to_timestamp(minute * 60) AS minute, last.t AS temperature, minute * 60000 - last.ms AS age_ms FROM a
+"""

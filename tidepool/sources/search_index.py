@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -34,30 +35,28 @@ def bulk_body(docs: list[str], index: str, ids: list[str | None] | None = None)
     return ("\n".join(lines) + "\n").encode("utf-8")
 
 
-def _post(url: str, body: bytes, timeout_s: float) -> None:
-    req = urllib.request.Request(url, data=body, method="POST",
-                                 headers={"Content-Type": "application/x-ndjson"})
-    with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-        result = json.loads(resp.read().decode("utf-8"))
-    if result.get("errors"):
-        raise RuntimeError(f"bulk indexing rejected items: {str(result)[:500]}")
+def http_bulk(base_url: str, timeout_s: float = 60.0) -> Callable[[bytes], None]:
+    """A transport that posts each body to ``base_url``'s bulk endpoint and raises if any item is refused."""
+    url = f"{base_url.rstrip('/')}/_bulk"
 
+    def post(body: bytes) -> None:
+        request = urllib.request.Request(url, data=body, method="POST", headers={"Content-Type": "application/x-ndjson"})
+        with urllib.request.urlopen(request, timeout=timeout_s) as response:
+            result = json.loads(response.read().decode("utf-8"))
+        if result.get("errors"):
+            raise RuntimeError(f"bulk indexing rejected items: {str(result)[:500]}")
 
-def send_to_index(docs: DataFrame, base_url: str, index: str, chunk: int = 1000, id_col: str | None = None,
-                  timeout_s: float = 60.0) -> None:
-    """Deliver the ``doc`` column of ``docs`` to ``base_url``'s bulk endpoint."""
-    url = f"{base_url.rstrip('/')}/_bulk"
-    cols = ["doc"] + ([id_col] if id_col else [])
-
-    def send(rows: Iterator) -> None:
-        buf, ids = [], []
-        for row in rows:
-            buf.append(row["doc"])
-            ids.append(row[id_col] if id_col else None)
-            if len(buf) >= chunk:
-                _post(url, bulk_body(buf, index, ids if id_col else None), timeout_s)
-                buf, ids = [], []
-        if buf:
-            _post(url, bulk_body(buf, index, ids if id_col else None), timeout_s)
-
-    docs.select(*cols).foreachPartition(send)
+    return post
+
+
+def send_to_index(docs: DataFrame, transport: Callable[[bytes], None], index: str, chunk: int = 1000, id_col: str | None = None) -> None:
+    """Deliver the ``doc`` column of ``docs`` in bulk bodies of ``chunk`` documents through ``transport``.
+
+    ``transport`` runs on the executors and is called once for each body; what it raises
+    fails the job.  With ``id_col`` a repeated task replaces its documents instead of adding copies.
+    """
+    def send(rows: Iterator[Row]) -> None:
+        while held := list(islice(rows, chunk)):
+            transport(bulk_body([r["doc"] for r in held], index, [str(r[id_col]) for r in held] if id_col else None))
+
+    docs.select("doc", *([id_col] if id_col else [])).foreachPartition(send)
