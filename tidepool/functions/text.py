@@ -31,13 +31,12 @@ def split_exact(value: Column | str, separator: str = SPACE) -> Column:
     Null in, null out.
     """
     v = _col(value)
-    sep = separator if separator != SPACE else " "
     # \z is the absolute end: Java's $ would also match before a final "\r".
-    trimmed = F.regexp_replace(v, f"(?:{sep})+\\z", "")
+    trimmed = F.rtrim(v) if separator == SPACE else F.regexp_replace(v, f"(?:{separator})+\\z", "")
     return (F.when(v.isNull(), F.lit(None))
             .when(v == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, sep, -1)))
+            .otherwise(F.split(trimmed, separator, -1)))
 
 
 def field(tokens: Column, index: int) -> Column:
