@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidepool.config import fresh_work_dir
 from tidepool.llm.batches import text_slices, texts_of, with_row
+from tidepool.llm.components import stored
 from tidepool.llm.tokens import Cache
 from tidepool.llm.word_hashes import word_hashes
 from tidepool.llm.worker import kept
@@ -231,7 +233,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     chosen = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("boolean").alias("toxic")).dropna()
     chosen = (chosen.filter(learn if learn is not None else F.lit(True)).distinct()
               .orderBy(F.xxhash64("id"), "id", "toxic").limit(labelled_rows))
-    labelled = rows.select("id", "text").join(F.broadcast(chosen), "id")
+    # Stored, as it is read several times and the join passes over all documents.
+    labelled = stored(rows.select("id", "text").join(F.broadcast(chosen), "id"), fresh_work_dir(spark, "toxicity"), "labelled")
     scale = F.pmod(F.xxhash64("id", F.lit("scale")), F.lit(4)) == 0
     hashes, odds = word_evidence(labelled.filter(~scale), counts)
     lexicon = spark.sparkContext.broadcast((hashes, odds))
