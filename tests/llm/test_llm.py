@@ -6,9 +6,11 @@ import collections
 import gzip
 import itertools
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -98,6 +100,28 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_each_of_many_queries_has_its_own_neighbours(spark):
+    vectors = np.random.default_rng(5).integers(-40, 41, (1300, 6)).astype(float)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<double>")
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q, n + 1, int(i), int(scores[q, i])) for q in range(1300) for n, i in enumerate(np.lexsort((np.arange(1300), -scores[q]))[:3])}
+    assert set(map(tuple, topk_search.nearest_vectors(table, F.col("id") >= 0, 3).collect())) == want
+
+
+def test_many_queries_need_bounded_memory():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-256, 256, (4096, 64)).astype(float)
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(4096)), pa.array(list(vectors), pa.list_(pa.float64()))], names=["id", "vector"])
+    tracemalloc.start()
+    best = topk_search.local_scores(iter([batch]), np.arange(4096), vectors, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    scores = vectors[4000] @ vectors.T
+    assert len(best) == 4096 and best[4000][0] <= np.delete(scores, 4000).max()
+
+
 def _sets(text: str | None) -> set:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -24,6 +24,8 @@ from tidepool.sources.tables import read_table
 SLICES = 4
 QUERY_BLOCK = 4096
 ROW_BLOCK = 2048
+# Queries scored against a block of rows at once: with 2,048 rows and four slices, 32 MB of scores.
+QUERY_STEP = 512
 EXACT = float(1 << 53)
 
 
@@ -36,7 +38,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], queries: np.ndarray) -> Iterator[tuple]:
-    """Ids, slice scores (slice, query, row) and the row matrix of at most ``ROW_BLOCK`` candidates at a time."""
+    """First query, candidates' ids and slice scores (slice, query, row) of a few queries and candidates at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROW_BLOCK):
             part = batch.slice(at, ROW_BLOCK)
@@ -47,7 +49,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], queries: np.ndarray) -> Iterator[
                 # Beyond what doubles hold exactly: Python's integers, for this block only.
                 q, rows = (np.array([[int(x) for x in r] for r in m], dtype=object).reshape(m.shape) for m in (q, rows))
             cuts = np.linspace(0, width, SLICES + 1).astype(int)
-            yield part.column("id").to_numpy(), [q[:, a:b] @ rows[:, a:b].T for a, b in zip(cuts, cuts[1:], strict=False)]
+            for first in range(0, len(q), QUERY_STEP):
+                few = q[first:first + QUERY_STEP]
+                yield first, part.column("id").to_numpy(), [few[:, a:b] @ rows[:, a:b].T for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -63,22 +67,26 @@ def _clamped(scores: list) -> pa.Array:
     return pa.array([max(-(1 << 63), min((1 << 63) - 1, int(s))) for s in scores], pa.int64())
 
 
+def local_scores(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[list]:
+    """For each query its ``k`` best scores, highest first, among rows that head one of their slices' lists."""
+    best = [[] for _ in query_ids]
+    for first, rows, slices in _blocks(batches, queries):
+        total = sum(slices[1:], slices[0])
+        size = min(k + 1, len(rows))
+        listed = [np.argpartition(-s, size - 1, axis=1)[:, :size].copy() for s in slices]
+        for i in range(len(total)):
+            at = np.unique(np.concatenate([top[i] for top in listed]))
+            at = at[rows[at] != query_ids[first + i]]
+            best[first + i] = sorted([*best[first + i], *total[i, at].tolist()], reverse=True)[:k]
+    return best
+
+
 def _search_block(candidates: DataFrame, ids: np.ndarray, matrix: np.ndarray, k: int) -> DataFrame:
     """Results of one block of queries: ``query`` (place in the block), ``vec_id`` and ``score``."""
     sent = candidates.sparkSession.sparkContext.broadcast((ids, matrix))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = sent.value
-        best = [[] for _ in query_ids]
-        for rows, slices in _blocks(batches, queries):
-            total = sum(slices[1:], slices[0])
-            size = min(k + 1, len(rows))
-            listed = [np.argpartition(-s, size - 1, axis=1)[:, :size] for s in slices]
-            for q, own in enumerate(query_ids):
-                at = np.unique(np.concatenate([top[q] for top in listed]))
-                at = at[rows[at] != own]
-                best[q] = sorted([*best[q], *total[q, at].tolist()], reverse=True)[:k]
-        found = [(q, s) for q, scores in enumerate(best) for s in scores]
+        found = [(q, s) for q, scores in enumerate(local_scores(batches, *sent.value, k)) for s in scores]
         yield pa.RecordBatch.from_arrays([pa.array([q for q, _ in found], pa.int64()), _clamped([s for _, s in found])],
                                          names=["query", "score"])
 
@@ -91,8 +99,9 @@ def _search_block(candidates: DataFrame, ids: np.ndarray, matrix: np.ndarray, k:
     safe = candidates.sparkSession.sparkContext.broadcast(np.where(np.abs(cutoff) < EXACT, cutoff, np.nextafter(cutoff, -np.inf)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (query_ids, queries), least = sent.value, safe.value
-        for rows, slices in _blocks(batches, queries):
+        query_ids, queries = sent.value
+        for first, rows, slices in _blocks(batches, queries):
+            own, least = query_ids[first:first + QUERY_STEP], safe.value[first:first + QUERY_STEP]
             uniform = (least / SLICES)[:, None]
             known, missing = np.zeros_like(slices[0]), np.zeros(slices[0].shape)
             for s in slices:
@@ -103,10 +112,10 @@ def _search_block(candidates: DataFrame, ids: np.ndarray, matrix: np.ndarray, k:
                                            >= least[:, None])
             out: list[tuple] = []
             for q in np.flatnonzero(enough.any(axis=1)).tolist():
-                at = np.flatnonzero(enough[q] & (rows != query_ids[q]))
+                at = np.flatnonzero(enough[q] & (rows != own[q]))
                 exact = sum((s[q, at] for s in slices[1:]), slices[0][q, at])
                 top = _top(exact, rows[at], k)
-                out += [(q, i, s) for i, s in zip(rows[at][top].tolist(), exact[top].tolist(), strict=True) if s >= least[q]]
+                out += [(first + q, i, s) for i, s in zip(rows[at][top].tolist(), exact[top].tolist(), strict=True) if s >= least[q]]
             yield pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
                                               _clamped([o[2] for o in out])], names=["query", "vec_id", "score"])
 
