@@ -81,6 +81,45 @@ def test_png_filters_round_trip():
     assert ch == 4 and (got[:, :, [2, 1, 0, 3]] == rgba).all()
 
 
+def _filtered(image: np.ndarray, kinds: list[int]) -> bytes:
+    """Rows of an image under the given filters, byte by byte as the format defines them."""
+    out, (h, w, n) = bytearray(), image.shape
+    for y in range(h):
+        kind = kinds[y % len(kinds)]
+        out.append(kind)
+        for x in range(w):
+            for c in range(n):
+                a, b, d = (int(image[j, i, c]) if i >= 0 and j >= 0 else 0 for j, i in ((y, x - 1), (y - 1, x), (y - 1, x - 1)))
+                nearest = min((a, b, d), key=lambda v: abs(a + b - d - v))
+                out.append((int(image[y, x, c]) - (0, a, b, (a + b) // 2, nearest)[kind]) % 256)
+    return bytes(out)
+
+
+@pytest.mark.parametrize("shape", [(1, 1, 1), (3, 2, 3), (5, 9, 4), (17, 12, 3)])
+@pytest.mark.parametrize("interlaced", [0, 1])
+@pytest.mark.parametrize("kinds", [[0], [1], [2], [3], [4], [0, 1, 2], [4, 3, 1, 2, 0]])
+def test_all_filters_and_interlaced_files(shape, interlaced, kinds):
+    image = np.random.default_rng(7).integers(0, 256, shape, dtype=np.uint8)
+    # The pass of each pixel in a tile of eight by eight, as the format draws it.
+    tile = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+    passes = [image]
+    if interlaced:
+        passes = []
+        for number in "1234567":
+            rows = [[image[y, x] for x in range(shape[1]) if tile[y % 8][x % 8] == number] for y in range(shape[0])]
+            if any(rows):
+                passes.append(np.array([r for r in rows if r]))
+    raw = b"".join(_filtered(p, kinds) for p in passes)
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", shape[1], shape[0], 8, {1: 0, 3: 2, 4: 6}[shape[2]], 0, 0, interlaced)
+    data = pixels.PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    stored = image if shape[2] == 1 else image[:, :, [2, 1, 0, 3][:shape[2]]]
+    assert pixels.decode_png(data) == (shape[1], shape[0], shape[2], stored.tobytes())
+
+
 def test_keypoints_flat_and_blob():
     flat = np.full((64, 64), 90, dtype=np.uint8)
     assert pixels.fast_hessian(64, 64, flat.tobytes()) == []

@@ -3,7 +3,7 @@ PNG encoding and fast-Hessian keypoint detection, in NumPy.
 
 Decoded images are row-major from the top-left; colour pixels are stored
 B, G, R (then A), one byte per channel.  A file is decodable only when it is a
-complete, well-formed 8-bit gray, RGB or RGBA PNG (non-interlaced) or an
+complete, well-formed 8-bit gray, RGB or RGBA PNG, interlaced or not, or an
 uncompressed 24-bit BMP; anything else decodes to ``None``.
 """
 
@@ -17,43 +17,34 @@ import numpy as np
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour type -> channels, for the 8-bit types accepted here.
 PNG_CHANNELS = {0: 1, 2: 3, 6: 4}
+# First column and row of each pass of an interlaced PNG, and the steps between its columns and rows.
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 # Pixel-type code per channel count: 0 one channel, 16 three, 24 four.
 MODE_BY_CHANNELS = {1: 0, 3: 16, 4: 24}
 
 
 def _unfilter(raw: np.ndarray, height: int, width: int, bpp: int) -> np.ndarray | None:
-    stride = width * bpp
-    rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = np.cumsum(line.reshape(width, bpp), axis=0).reshape(-1) & 0xFF
-        elif ftype == 2:
-            cur = (line + prior) & 0xFF
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(width):
-                s = slice(x * bpp, (x + 1) * bpp)
-                left = cur[(x - 1) * bpp:x * bpp] if x else np.zeros(bpp, dtype=np.int32)
-                up = prior[s]
-                if ftype == 3:
-                    pred = (left + up) >> 1
-                else:
-                    ul = prior[(x - 1) * bpp:x * bpp] if x else np.zeros(bpp, dtype=np.int32)
-                    p = left + up - ul
-                    pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - ul)
-                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, ul))
-                cur[s] = (line[s] + pred) & 0xFF
-        else:
-            return None
-        out[y] = cur
-        prior = cur
-    return out
+    """Pixels (height, width, channel) of filtered rows; ``None`` if a row names an unknown filter."""
+    rows = raw.reshape(height, width * bpp + 1)
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(height, width, bpp)
+    if kinds.max() > 4:
+        return None
+    # A border of zeros stands for the pixels left of and above the image.
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.uint8)
+    if kinds.max() < 3:
+        for y, kind in enumerate(kinds.tolist()):
+            out[y + 1, 1:] = np.cumsum(lines[y], axis=0, dtype=np.uint8) if kind == 1 else lines[y] + out[y, 1:] if kind == 2 else lines[y]
+        return out[1:, 1:]
+    # Averages and Paeth predictions need the pixels to the left and above: one diagonal at a time has them all.
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x, kind = diagonal - y, kinds[y, None]
+        left, up, corner = (out[i, j].astype(np.int16) for i, j in ((y + 1, x), (y, x + 1), (y, x)))
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.select([kind == 1, kind == 2, kind == 3, kind == 4], [left, up, (left + up) >> 1, paeth], 0)
+        out[y + 1, x + 1] = lines[y, x] + guess.astype(np.uint8)
+    return out[1:, 1:]
 
 
 def decode_png(data: bytes) -> tuple[int, int, int, bytes] | None:
@@ -83,21 +74,27 @@ def decode_png(data: bytes) -> tuple[int, int, int, bytes] | None:
     if header is None or not ended or not idat:
         return None
     width, height, depth, color, comp, filt, interlace = header
-    if depth != 8 or color not in PNG_CHANNELS or comp or filt or interlace or width == 0 or height == 0:
+    if depth != 8 or color not in PNG_CHANNELS or comp or filt or interlace > 1 or width == 0 or height == 0:
         return None
     bpp = PNG_CHANNELS[color]
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error:
         return None
-    if len(raw) != height * (width * bpp + 1):
+    # Columns and rows of each pass; one without pixels has no data.
+    passes = [(x, y, dx, dy, -(-(width - x) // dx), -(-(height - y) // dy))
+              for x, y, dx, dy in (INTERLACED if interlace else [(0, 0, 1, 1)]) if x < width and y < height]
+    if len(raw) != sum(rows * (columns * bpp + 1) for *_, columns, rows in passes):
         return None
-    pix = _unfilter(np.frombuffer(raw, dtype=np.uint8), height, width, bpp)
-    if pix is None:
-        return None
-    pix = pix.reshape(height, width, bpp)
+    pix, at = np.empty((height, width, bpp), dtype=np.uint8), 0
+    for x, y, dx, dy, columns, rows in passes:
+        size = rows * (columns * bpp + 1)
+        part = _unfilter(np.frombuffer(raw, dtype=np.uint8, count=size, offset=at), rows, columns, bpp)
+        if part is None:
+            return None
+        pix[y::dy, x::dx] = part
+        at += size
     if bpp >= 3:
-        pix = pix.copy()
         pix[:, :, [0, 2]] = pix[:, :, [2, 0]]
     return width, height, bpp, pix.tobytes()
 
