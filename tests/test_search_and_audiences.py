@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +40,22 @@ def test_suggestions_are_new_to_the_user(spark, scratch):
     assert spark_rows(audiences.recommended_ads(spark, folder)) == [("u1", 1, "c", 666666), ("u2", 1, "b", 666666), ("u3", 1, "a", 666666)]
 
 
+def test_suggestions_in_blocks_equal_plain_python_and_scores_stay_in_their_task(spark, scratch, monkeypatch):
+    dice = random.Random(5)
+    own = {f"u{u}": {f"ad{dice.randrange(25)}" for _ in range(dice.randint(1, 6))} for u in range(80)}
+    fans = {ad: {u for u in own if ad in own[u]} for ad in set().union(*own.values())}
+    expected = []
+    for user, known in own.items():
+        scores = {ad: sum(1_000_000 * len(fans[ad] & fans[k]) // len(fans[ad] | fans[k]) for k in known) for ad in fans.keys() - known}
+        best = sorted((-score, ad) for ad, score in scores.items() if score)[:3]
+        expected += [(user, rank, ad, -score) for rank, (score, ad) in enumerate(best, 1)]
+    for name, few in (("GROUP_CLICKS", 10), ("BLOCK_PAIRS", 40), ("HELD_SCORES", 50)):
+        monkeypatch.setattr(audiences, name, few)
+    found = audiences.recommended_ads(spark, click_log(spark, scratch, [f"1 p c {u} {ad}" for u, ads in own.items() for ad in ads]))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert not re.search(r"Exchange hashpartitioning\(user#\d+, ad#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_reach_grows_from_stored_days(spark, scratch):
     day = 86_400_000
     lines = [f"{d * day + i} p c u{(d * 500 + i) % 3000} a" for d in range(4) for i in range(1000)] + ["5 p c u1 b", "5 p c u1 b", "x p c u1 b"]

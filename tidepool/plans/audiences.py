@@ -6,6 +6,12 @@ of their fields; how often a user clicked an ad does not matter here.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +21,10 @@ from tidepool.sources.tables import read_table
 
 # Ads in one block of a user's list; two blocks are paired within one row.
 BLOCK_ADS = 256
+# Clicks in one group of users, and pairs of like ads in one block, that are scored together.
+GROUP_CLICKS, BLOCK_PAIRS = 1_000_000, 1_000_000
+# Likenesses and scores that a task holds at once.
+HELD_SCORES = 4_000_000
 # Registers of a user sketch, as a power of two: estimates stray by about 0.8 %.
 SKETCH_BITS = 14
 
@@ -55,14 +65,70 @@ def related_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("ad_a", "ad_b", "shared_users", "users_a", "users_b", (F.col("shared_users") / F.col("either")).alias("similarity"))
 
 
+def _best_scores(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each user of ``clicked`` the ``most`` best scored ads among ``alike.other`` not clicked yet."""
+    def best(clicked: pa.Table, alike: pa.Table) -> pa.Table:
+        ads, others = pc.unique(alike["ad"]), pc.unique(alike["other"])
+        others = others.take(pc.sort_indices(others))
+        number = lambda column, known: pc.fill_null(pc.index_in(column, value_set=known), len(known)).to_numpy()
+        ad = number(alike["ad"], ads)
+        by_ad = np.argsort(ad, kind="stable")
+        other, likeness = number(alike["other"], others)[by_ad], alike["likeness"].to_numpy()[by_ad]
+        first = np.searchsorted(ad[by_ad], np.arange(len(ads) + 2))
+
+        users = clicked["user"].combine_chunks().dictionary_encode()
+        user = users.indices.to_numpy()
+        by_user = np.argsort(user, kind="stable")
+        user, ad, own = user[by_user], number(clicked["ad"], ads)[by_user], number(clicked["ad"], others)[by_user]
+        many = first[ad + 1] - first[ad]
+        starts = np.flatnonzero(np.diff(user, prepend=-1))
+        held = np.cumsum(np.add.reduceat(many, starts) + len(others)) // HELD_SCORES if len(user) else starts
+        cuts = [*starts[np.flatnonzero(np.diff(held, prepend=-1))], len(user)]
+
+        found = [(np.empty(0, np.int64),) * 3]
+        for a, b in zip(cuts, cuts[1:]):
+            n, row = many[a:b], user[a:b] - user[a]
+            pairs = np.repeat(first[ad[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            # Whole numbers below 2^53 add up exactly as doubles.
+            scores = np.bincount(np.repeat(row.astype(np.int64) * len(others), n) + other[pairs], likeness[pairs], (row[-1] + 1) * len(others)).reshape(row[-1] + 1, -1)
+            known = own[a:b] < len(others)
+            scores[row[known], own[a:b][known]] = 0
+            rows = np.arange(len(scores))
+            for _ in range(min(most, len(others))):
+                top = scores.argmax(axis=1)  # the first ad of equal ones
+                score = scores[rows, top]
+                found.append((rows[score > 0] + user[a], top[score > 0], score[score > 0].astype(np.int64)))
+                scores[rows, top] = 0
+        who, what, score = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"user": users.dictionary.take(pa.array(who)), "ad": others.take(pa.array(what)), "score": score})
+    return best
+
+
 def recommended_ads(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
-    """For each user the ads not clicked yet whose audiences are most like those of the ads clicked, likeness in millionths."""
-    members = clicks(read_table(spark, data_dir, "ad_log")).select("user", "ad").distinct()
+    """For each user the ads not clicked yet whose audiences are most like those of the ads clicked, likeness in millionths.
+
+    A user has a score for nearly every ad, far more than there are clicks, so scores are
+    summed where they arise and only the best leave a task.  Users are dealt into groups
+    and the ads to suggest into blocks; each group meets each block once.
+    """
+    folder = fresh_work_dir(spark, "recommended_ads")
+    clicks(read_table(spark, data_dir, "ad_log")).select("user", "ad").distinct().write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     pairs = _with_audiences(members).select("ad_a", "ad_b", F.expr("1000000 * shared_users div either").alias("likeness")).where("likeness > 0")
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
     alike = pairs.union(pairs.select("ad_b", "ad_a", "likeness")).toDF("ad", "other", "likeness")
-    scores = members.join(alike, "ad").groupBy("user", F.col("other").alias("ad")).agg(F.sum("likeness").alias("score"))
+
+    groups = max(2 * spark.sparkContext.defaultParallelism, math.ceil(members.count() / GROUP_CLICKS))
+    blocks = max(1, math.ceil(alike.count() / BLOCK_PAIRS))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    clicked = members.select(dealt("user", groups).alias("group"), each(blocks).alias("block"), "user", "ad")
+    likes = alike.select(each(groups).alias("group"), dealt("other", blocks).alias("block"), "ad", "other", "likeness")
+    scores = (clicked.groupBy("group", "block").cogroup(likes.groupBy("group", "block"))
+              .applyInArrow(_best_scores(most), "user string, ad string, score long"))
     order = Window.partitionBy("user").orderBy(F.desc("score"), "ad")
-    return (scores.join(members, ["user", "ad"], "left_anti").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
             .select(F.col("user").alias("user_id"), "rank", "ad", "score"))
 
 
