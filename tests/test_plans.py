@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidepool.operators import ordered
 from tidepool.plans import ads, logins, messages, sensors, users
 
 
@@ -46,3 +47,12 @@ def test_ordered_job_dedupes_without_its_own_shuffle(spark, sf001):
 def test_range_read_pushes_each_range(spark, sf001):
     plan = _plan(users.jdbc_range_read(spark, sf001))
     assert plan.count("PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,") == 3
+
+
+def test_ordered_jobs_take_more_tasks_for_more_rows(spark, monkeypatch):
+    """Merged by their compressed size, all these rows would go to one task."""
+    monkeypatch.setattr(ordered, "TASK_ROWS", 100)
+    rows = spark.range(5000).selectExpr("id % 50 AS sensor_id", "id * 60000 AS event_ms", "id AS seq", "double(id) AS temperature")
+    sliced = ordered.ordered_slices(rows, ["sensor_id"], ["event_ms", "seq"], "event_ms", dedupe=True).result()
+    held = [n for n in sliced.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()]
+    assert len(held) == 50 and sum(held) == 5000 and max(held) < 500

@@ -22,6 +22,7 @@ columns.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 SLICE_SECONDS_CONF = "tidepool.ordered.sliceSeconds"
 KEY_SLICE_SECONDS, STREAM_SLICE_SECONDS = 3600, 60
+# Rows that a task is to hold; more rows make more tasks, not larger ones.
+TASK_ROWS = 500_000
 
 
 class Ordered:
@@ -111,7 +114,9 @@ def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts:
     default = KEY_SLICE_SECONDS if keys else STREAM_SLICE_SECONDS
     seconds = float(df.sparkSession.conf.get(SLICE_SECONDS_CONF, str(default)))
     width = F.lit(max(1, round(seconds * ticks))).cast("long")
+    # A given number of partitions is kept; otherwise Spark merges them by their compressed size, a small part of what a task holds.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / TASK_ROWS))
     # A slice is named by its first tick.
-    sliced = df.withColumn(SLICE, F.col(ts) - F.pmod(F.col(ts), width)).repartition(*keys, SLICE)
+    sliced = df.withColumn(SLICE, F.col(ts) - F.pmod(F.col(ts), width)).repartition(tasks, *keys, SLICE)
     # Copies share their key and time, hence their slice: no shuffle of their own.
     return Ordered(sliced.distinct() if dedupe else sliced, keys, order)
