@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
+import pickle
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.support import spark_rows
 from tidepool.plans import keyed_streams, logins, sensors, stream_reports
+from tidepool.streaming import keyed
 
 
 READING = pa.schema([("seq", pa.int64()), ("sensor_id", pa.string()), ("event_ms", pa.int64()), ("temperature", pa.float64()),
@@ -125,3 +129,38 @@ def test_delays_of_merged_streams(spark, scratch):
     got = stream_reports.stream_delay_report(spark, f"{scratch}/in", target_dir=f"{scratch}/out").withColumn("hour_start", F.unix_seconds("hour_start"))
     assert spark_rows(got) == [("gate_switches", 0, 1, 1, 0, 1, 5001), ("logins", 0, 2, 2, 1, 0, -1000),
                                ("readings", 0, 3, 2, 1, 0, 5000), ("readings", 3600, 1, 1, 0, 1, HOUR + 9)]
+
+
+class CountedState(dict):
+    """A stand-in for the state store that counts what is written."""
+    writes = 0
+
+    def getValue(self, key):
+        return self[key]
+
+    def containsKey(self, key):
+        return key in self
+
+    def updateValue(self, key, value):
+        self.writes += 1
+        self[key] = value
+
+    def exists(self):
+        return False
+
+    update = registerTimer = deleteTimer = lambda self, *_: None
+    listTimers = lambda self: []
+
+
+def test_a_busy_keys_slices_are_stored_once(monkeypatch):
+    monkeypatch.setattr(keyed, "HELD_EVENTS", 10)
+    job = keyed.OrderedReplay("k", 2, lambda n, event: ([(n or [0])[0] + 1], [event[1], (n or [0])[0] + 1]), None, None)
+    job.handle = job.index = CountedState()
+    job.slices = CountedState()
+    events = [(i % 5 * HOUR + i, i, 1) for i in range(500)]
+    rows = [Row(k="a", events=pickle.dumps(events[i:i + 7])) for i in range(0, 500, 7)]
+    clock = type("Clock", (), {"getCurrentWatermarkInMs": lambda self: 0})()
+    sent = [json.loads(r.results) for r in job.handleInputRows(("a",), iter(rows + rows[:9]), clock)]
+    order = sorted(range(500), key=lambda i: (i % 5, i))
+    assert [r for results in sent for r in results] == [[seq, n] for n, seq in enumerate(order, 1)]
+    assert job.slices.writes == 5

@@ -11,20 +11,25 @@ disproves are withdrawn.
 A timer clears what lies further back than ``lateness``, also for keys that went silent;
 rows that arrive even later are left out.  Events, job states and results are JSON, so
 that a checkpoint outlives the code's classes.  One task handles all of a key's new
-events, holding one slice of them at a time.
+events.  They reach it packed, wait in a temporary file if they are many, and are merged
+with the stored ones a slice at a time, each slice once.
 """
 
 from __future__ import annotations
 
 import json
+import pickle
+import tempfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tidepool.streaming.words import latest_per_key, run_to_batches
 
@@ -32,6 +37,7 @@ SLICE_MS = 3_600_000
 # The name of the slice that holds the result of ``at_end``.
 OPEN = -(1 << 63)
 HELD_EVENTS = 100_000
+PACKED = "events"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,15 +45,72 @@ OnEvent = Callable[[list | None, list], tuple[list | None, list | None]]
 AtEnd = Callable[[list | None], list | None]
 
 
+def packed_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each key, the first column, with its events among up to ``HELD_EVENTS`` rows: far fewer rows for a busy key."""
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        keys = table.column(0).combine_chunks().dictionary_encode("encode")
+        codes = keys.indices.to_numpy()
+        events = list(zip(*(c.to_pylist() for c in table.columns[1:])))
+        by_key = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.diff(codes[by_key], prepend=-1))
+        packed = [pickle.dumps([events[i] for i in own]) for own in np.split(by_key, starts[1:])]
+        return pa.record_batch([keys.dictionary, pa.array(packed, pa.binary())], [table.column_names[0], PACKED])
+
+    held, count = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            count += batch.num_rows
+        if count >= HELD_EVENTS:
+            yield pack(held)
+            held, count = [], 0
+    if held:
+        yield pack(held)
+
+
+class SlicedEvents:
+    """New events of one key by slice; beyond ``HELD_EVENTS`` they wait in a temporary file until their slice is taken."""
+
+    def __enter__(self) -> SlicedEvents:
+        self.held, self.count, self.parts, self.file = defaultdict(list), 0, defaultdict(list), None
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self.file:
+            self.file.close()
+
+    def add(self, start: int, event: list) -> None:
+        self.held[start].append(event)
+        self.count += 1
+        if self.count >= HELD_EVENTS:
+            self.file = self.file or tempfile.TemporaryFile()
+            for start, events in self.held.items():
+                self.parts[start].append(self.file.tell())
+                pickle.dump(events, self.file)
+            self.held.clear()
+            self.count = 0
+
+    def starts(self) -> set[int]:
+        return self.held.keys() | self.parts.keys()
+
+    def take(self, start: int) -> list[list]:
+        events = []
+        for at in self.parts.pop(start, []):
+            self.file.seek(at)
+            events += pickle.load(self.file)
+        return events + self.held.pop(start, [])
+
+
 class OrderedReplay(StatefulProcessor):
     """Runs a keyed job over events that may arrive in any order.
 
-    ``fields`` are an event's columns.  The first ``order`` of them, event time in
+    Events come from ``packed_events``.  Their first ``order`` values, event time in
     milliseconds first, give the order and are equal only for copies of one event.
     """
 
-    def __init__(self, key: str, fields: Sequence[str], order: int, on_event: OnEvent, at_end: AtEnd | None, forget_ms: int | None):
-        self.key, self.fields, self.order = key, list(fields), order
+    def __init__(self, key: str, order: int, on_event: OnEvent, at_end: AtEnd | None, forget_ms: int | None):
+        self.key, self.order = key, order
         self.on_event, self.at_end, self.forget_ms = on_event, at_end, forget_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -56,56 +119,57 @@ class OrderedReplay(StatefulProcessor):
         self.index = handle.getValueState("index", "starts array<bigint>, cleared_to bigint, before string")
         self.slices = handle.getMapState("slices", "start bigint", "events string, after string")
 
-    def _merge(self, fresh: dict[int, list[list]]) -> None:
-        for start, events in fresh.items():
-            stored = self.slices.getValue((start,)) if self.slices.containsKey((start,)) else None
-            known = {tuple(e[:self.order]): e for e in (json.loads(stored[0]) if stored else [])}
-            known.update((tuple(e[:self.order]), e) for e in events)
-            self.slices.updateValue((start,), (json.dumps([known[o] for o in sorted(known)]), stored[1] if stored else None))
-        fresh.clear()
+    def _merged(self, stored: list[list], fresh: list[list]) -> list[list]:
+        """Events in order, copies once."""
+        known = {tuple(e[:self.order]): e for e in stored}
+        known.update((tuple(e[:self.order]), e) for e in fresh)
+        return [known[o] for o in sorted(known)]
 
     def _sent(self, key: tuple, start: int, results: list[list]) -> Row:
         return Row(**{self.key: key[0], "slice": start, "results": json.dumps(results)})
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        starts, cleared_to, before = self.index.get() if self.index.exists() else ([], OPEN, "null")
-        fresh, touched, held = defaultdict(list), set(), 0
-        for row in rows:
-            start = row[self.fields[0]] // SLICE_MS * SLICE_MS
-            if start < cleared_to:
-                continue
-            fresh[start].append([row[f] for f in self.fields])
-            touched.add(start)
-            held += 1
-            if held >= HELD_EVENTS:
-                self._merge(fresh)
-                held = 0
-        self._merge(fresh)
-        starts = sorted({*starts, *touched})
-        state, changed = before, False
-        for start in starts:
-            events, after = self.slices.getValue((start,))
-            if changed or start in touched:
+        known, watermark = self.index.exists(), timerValues.getCurrentWatermarkInMs()
+        starts, cleared_to, before = self.index.get() if known else ([], OPEN, "null")
+        with SlicedEvents() as fresh:
+            for row in rows:
+                for *event, arrived in pickle.loads(row[PACKED]):
+                    start = event[0] // SLICE_MS * SLICE_MS
+                    if start >= cleared_to and (arrived is None or arrived > watermark):
+                        fresh.add(start, event)
+            touched, stored_starts = fresh.starts(), set(starts)
+            starts = sorted(stored_starts | touched)
+            state, changed = before, False
+            for start in starts:
+                stored, after = self.slices.getValue((start,)) if start in stored_starts else ("[]", None)
+                if not changed and start not in touched:
+                    state = after
+                    continue
+                events = json.loads(stored)
+                if start in touched:
+                    events = self._merged(events, fresh.take(start))
+                    stored = json.dumps(events)
                 now, results = json.loads(state), []
-                for event in json.loads(events):
+                for event in events:
                     now, result = self.on_event(now, event)
                     if result is not None:
                         results.append(result)
                 state = json.dumps(now)
                 changed = state != after
-                if changed:
-                    self.slices.updateValue((start,), (events, state))
+                if changed or start in touched:
+                    self.slices.updateValue((start,), (stored, state))
                 yield self._sent(key, start, results)
-            else:
-                state = after
         if self.at_end and touched:
             last = self.at_end(json.loads(state))
             yield self._sent(key, OPEN, [] if last is None else [last])
-        self._clear(starts, cleared_to, before, timerValues.getCurrentWatermarkInMs())
+        self._clear(starts, cleared_to, before, watermark, known)
+
+    def _clear(self, starts: list[int], cleared_to: int, before: str, watermark: int, known: bool = True) -> None:
+        """Forget the events of slices that the watermark has passed, and set the timer for the next of them.
 
-    def _clear(self, starts: list[int], cleared_to: int, before: str, watermark: int) -> None:
-        """Forget the events of slices that the watermark has passed, and set the timer for the next of them."""
-        for timer in list(self.handle.listTimers()):
+        A key that was not ``known`` before has no timer yet.
+        """
+        for timer in list(self.handle.listTimers()) if known else []:
             self.handle.deleteTimer(timer)
         while starts and starts[0] + SLICE_MS <= watermark:
             start, *starts = starts
@@ -152,9 +216,11 @@ def process_by_key(events: DataFrame, key: str, fields: Sequence[str], order: in
     without it, that state stays.  Run again with the same ``target_dir``, it goes on where it stopped.
     """
     spark = events.sparkSession
-    processor = OrderedReplay(key, fields, order, on_event, at_end, forget_ms)
+    processor = OrderedReplay(key, order, on_event, at_end, forget_ms)
     schema = StructType([StructField(key, events.schema[key].dataType), StructField("slice", LongType()), StructField("results", StringType())])
-    sent = events.withWatermark(clock, lateness).groupBy(key).transformWithState(processor, schema, "Update", "EventTime")
+    packed = (events.withWatermark(clock, lateness).select(key, *fields, F.unix_millis(clock).alias("_arrived"))
+              .mapInArrow(packed_events, StructType([events.schema[key], StructField(PACKED, BinaryType())])))
+    sent = packed.groupBy(key).transformWithState(processor, schema, "Update", "EventTime")
     with rocksdb_state(spark):
         run_to_batches(sent, target_dir)
     latest = latest_per_key(spark, target_dir, [key, "slice"], ["results"])
