@@ -6,8 +6,11 @@ import collections
 import itertools
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidepool.llm import filter_audit, phrases, set_join
@@ -145,6 +148,27 @@ def test_phrases_and_scores_equal_counting_all(spark, spoken, shards):
         assert got == plain_scores(counts[group], sizes[group])[:15]
 
 
+class Task:
+    """A stand-in for a table whose work runs right here."""
+    sparkSession = sparkContext = property(lambda self: self)
+    broadcast = staticmethod(lambda value: SimpleNamespace(value=value))
+    mapInArrow = staticmethod(lambda work, schema: work)
+
+
+def test_naming_phrases_takes_little_memory():
+    words = 1_000_000
+    batch = pa.record_batch({"group": ["x"], "text": [" ".join(f"w{i % 1000}" for i in range(words))]})
+    work = phrases._count_named(Task(), phrases.PhraseFilter(size=1 << 12).packed(), 1 << 12)
+    tracemalloc.start()
+    try:
+        named = [row for out in work(iter([batch])) for row in out.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert named == [{"group": "x", "phrase": None, "count": words}]
+    assert peak < 80 * words
+
+
 def test_no_texts_have_no_phrases(spark):
     from pyspark.sql import functions as F
 

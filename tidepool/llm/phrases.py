@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ LONGEST = 5
 SHARDS = 2
 FILTER_BITS = 1 << 27
 HELD = 1 << 21
+WORDS_AT_ONCE = 1 << 16
 # Marks the end of a piece; no UTF-8 text has this byte.
 BREAK = b"\xff"
 PREPARE = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -54,9 +56,21 @@ class WordHashes(dict):
         return value
 
 
+def prepared(texts: list[bytes]) -> bytes:
+    """The texts in order, lower-cased and joined, with a ``BREAK`` as a word of its own between pieces."""
+    return b" ".join(t + b"\n" for t in texts).translate(PREPARE).replace(BREAK, b" \xff ")
+
+
 def words_and_breaks(texts: list[bytes]) -> list[bytes]:
     """The lower-cased words of the texts in order, with a ``BREAK`` between pieces."""
-    return (b" ".join(t + b"\n" for t in texts).translate(PREPARE).replace(BREAK, b" \xff ")).split()
+    return prepared(texts).split()
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Where each word of a prepared text begins, and its end as the last: far smaller than a list of the words."""
+    letters = np.frombuffer(text, np.uint8)
+    blank = (letters == 32) | (letters == 9)
+    return np.append(np.flatnonzero(~blank & np.append(True, blank[:-1])), len(text))
 
 
 def first_hashes(words: np.ndarray, seed: int) -> np.ndarray:
@@ -165,8 +179,11 @@ def _count_named(texts: DataFrame, frequent: bytes, size: int) -> DataFrame:
         wanted, hashes = PhraseFilter(sent.value, size), WordHashes()
         for batch in text_slices(batches, max_bytes=16 << 20):
             for group, own in _by_group(batch):
-                words = words_and_breaks(own)
-                values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+                text = prepared(own)
+                starts = word_starts(text)
+                # Only some of the words exist as objects at a time.
+                cuts = [*starts[:-1:WORDS_AT_ONCE].tolist(), len(text)]
+                values = np.concatenate([np.fromiter(map(hashes.__getitem__, text[a:b].split()), np.uint64) for a, b in pairwise(cuts)])
                 names, counts = [None], [int(np.count_nonzero(values))]
                 phrases = first_hashes(values, hashes[group.encode()])
                 at = np.arange(len(phrases))
@@ -178,7 +195,8 @@ def _count_named(texts: DataFrame, frequent: bytes, size: int) -> DataFrame:
                     frequent = wanted.has(phrases)
                     at, phrases = at[frequent], phrases[frequent]
                     _, place, times = np.unique(phrases, return_index=True, return_counts=True)
-                    names += [b" ".join(words[i:i + n]).decode() for i in at[place].tolist()]
+                    at_text = at[place]
+                    names += [b" ".join(text[a:b].split()).decode() for a, b in zip(starts[at_text].tolist(), starts[at_text + n].tolist())]
                     counts += times.tolist()
                 yield pa.RecordBatch.from_arrays([pa.array([group] * len(names), pa.string()), pa.array(names, pa.string()),
                                                   pa.array(counts, pa.int64())], names=schema.names)
